@@ -1,5 +1,6 @@
 """Compare a Spark result with a DuckDB query over the same Parquet tables."""
 
+import datetime
 import glob
 import math
 import os
@@ -25,6 +26,10 @@ def duck(data_dir):
 def _norm(v, places):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
