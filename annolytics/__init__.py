@@ -8,3 +8,11 @@ Stateless operators are ``DataFrame -> DataFrame`` functions in
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming", "session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's Python functions (the few Arrow UDFs) by value, so
+# executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
