@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -42,7 +43,7 @@ def _chi2_sf(x: np.ndarray, dof: np.ndarray) -> np.ndarray:
     return out
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _chi2_upper_tail(stat: pd.Series, dof: pd.Series) -> pd.Series:
     values = _chi2_sf(stat.astype("float64").to_numpy(), dof.astype("float64").to_numpy())
     return pd.Series(values).where(~np.isnan(values), None)

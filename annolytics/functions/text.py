@@ -7,6 +7,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Processed tokens: optional '#', a run of letters, digits or '_', then any
@@ -21,7 +22,7 @@ WORD_CHARS = r"\p{L}\p{N}_"
 DIGITS_ONLY = r"^\p{Nd}+$"
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _unescape(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else html.unescape(t))
 

@@ -29,4 +29,3 @@ def top_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rl.top_rules(label_rule_mining(spark, data_dir))
 
 
-ANNOTATION_TRANSACTIONS_SQL_NOTE = "tokens as in processed_tokens applied to every training text"
