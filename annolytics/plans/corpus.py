@@ -34,8 +34,8 @@ agg AS (SELECT text, list(t ORDER BY pos) AS tokens FROM st GROUP BY text)
 SELECT docs.*, coalesce(agg.tokens, []) AS tokens FROM docs LEFT JOIN agg USING (text)
 """
 
-VOTED_DOCS_SQL = f"SELECT text, final_label FROM ({MAJORITY_VOTE_SQL})"
-PROCESSED_TOKENS_SQL = TOKENS_SQL_TEMPLATE.format(docs=VOTED_DOCS_SQL, clean=CLEAN_TEXT_SQL_EXPR.format(col="text"))
+_VOTED_DOCS_SQL = f"SELECT text, final_label FROM ({MAJORITY_VOTE_SQL})"
+PROCESSED_TOKENS_SQL = TOKENS_SQL_TEMPLATE.format(docs=_VOTED_DOCS_SQL, clean=CLEAN_TEXT_SQL_EXPR.format(col="text"))
 
 POST_BIGRAMS_SQL = f"""
 WITH p AS ({PROCESSED_TOKENS_SQL})
