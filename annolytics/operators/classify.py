@@ -40,8 +40,12 @@ def fit_lasso(train: DataFrame, reg: float = 0.002154435, alpha: float = 1.0):
     return LogisticRegression(elasticNetParam=alpha, regParam=reg, standardization=False, maxIter=200).fit(train)
 
 
-def fit_tree(train: DataFrame, min_gain: float = 0.001, max_depth: int = 6, min_leaf: int = 20, seed: int = 123):
-    """A single classification tree; a split must gain at least ``min_gain`` impurity."""
+def fit_tree(train: DataFrame, min_gain: float = 0.001, max_depth: int = 5, min_leaf: int = 40, seed: int = 123):
+    """A single classification tree; a split must gain at least ``min_gain`` impurity.
+
+    MLlib has no cost-complexity pruning, so depth and leaf size keep the tree
+    small instead.
+    """
     return DecisionTreeClassifier(minInfoGain=min_gain, maxDepth=max_depth, minInstancesPerNode=min_leaf, seed=seed).fit(train)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annolytics.operators import classify, metrics, prep
-from annolytics.plans.item_features import FeatureSpec, item_features, labelled_posts
+from annolytics.plans.item_features import AGG_COLUMNS, FeatureSpec, item_features, labelled_posts
 from annolytics.session import cut_lineage
 from annolytics.sources.annotations import raw_split, write_csv
 
@@ -32,9 +32,13 @@ class ModelData:
     spec: FeatureSpec
 
 
-def prepare(spark: SparkSession, data_dir: str, rater_stat_splits=("train",), extra_drop: list[str] = (),
+def prepare(spark: SparkSession, data_dir: str, rater_stat_splits=("train",), extra_drop: list[str] = tuple(AGG_COLUMNS),
             only: list[str] | None = None, features: tuple | None = None) -> ModelData:
-    """Feature table, constant-column drop, SMOTE, scaler and vectors for every split."""
+    """Feature table, constant-column drop, SMOTE, scaler and vectors for every split.
+
+    By default the rater-statistic panel features are left out: dev raters are
+    mostly new, so those features would be filled for training posts only.
+    """
     if features is None:
         table, spec = item_features(spark, data_dir, rater_stat_splits=rater_stat_splits)
         table = cut_lineage(table)
@@ -160,7 +164,7 @@ def score_unlabeled(spark: SparkSession, data_dir: str, out_path: str | None = N
     also use dev labels.  Rows with equal text get equal scores.  When
     ``out_path`` is given the predictions are written as a headered CSV folder.
     """
-    d = prepare(spark, data_dir, rater_stat_splits=("train", "dev"))
+    d = prepare(spark, data_dir, rater_stat_splits=("train", "dev"), extra_drop=())
     model = classify.boosting().fit(d.train)
     scores = _score(model, d.test).withColumnRenamed("probability", "score")
     rows = raw_split(spark, data_dir, "test").select("row_id", F.col("item_id").alias("id_exist"),
@@ -193,7 +197,7 @@ def feature_ablation(spark: SparkSession, data_dir: str, trees: int = 300) -> Da
     out = None
     for name, extra in [("baseline", [])] + [(c, [c]) for c in ABLATION_CANDIDATES]:
         try:
-            d = prepare(spark, data_dir, only=base + extra, features=(table, spec))
+            d = prepare(spark, data_dir, only=base + extra, features=(table, spec), extra_drop=())
             model = classify.boosting(trees=trees).fit(d.train)
             scored = _score(model, d.dev).join(d.dev.select("text", "label"), "text")
             labelled = scored.filter(F.col("label").isNotNull()).withColumn("model", F.lit(name))

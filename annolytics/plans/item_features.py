@@ -18,11 +18,12 @@ from annolytics.operators import features as feat
 from annolytics.operators import prep
 from annolytics.operators import profiles
 from annolytics.operators import text as text_ops
+from annolytics.operators.ordering import attach_totals
 from annolytics.plans.consensus import labelled_rows, train_votes
 from annolytics.plans.corpus import voted_docs
 from annolytics.plans.demographics import all_rows
 from annolytics.plans.model_prep import FEATURE_COLUMNS
-from annolytics.sources.lookups import emotion_lexicon, sentiment_lexicon
+from annolytics.sources.lookups import emotion_lexicon, sentiment_lexicon, stop_words, word_stems
 
 PANEL_COLUMNS = ["prop_age_18_22", "prop_doctorate", "prop_algeria", "middle_eastern"]
 RATER_STAT_COLUMNS = ["mean_label", "label_variance", "label_entropy"]
@@ -49,6 +50,58 @@ def keyness_keywords(spark: SparkSession, data_dir: str, k: int = 30) -> list[st
     return [r["term"] for r in top]
 
 
+def log_odds_weights(docs: DataFrame, label: str = "final_label", target: str = "yes", folds: int = 5,
+                     seed: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Laplace-smoothed per-term log ratio of token shares in target posts to the others.
+
+    Returns (weights over all training posts, out-of-fold weights per
+    (term, fold)), folds being seeded hashes of the post; a training post is
+    scored with the weights of the folds it is not in, so its own label never
+    feeds its score.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_key")), F.lit(folds)).cast("int")
+    keyed = docs.select("doc_key", label, fold.alias("fold"))
+    counts = text_ops.doc_term_counts(docs).join(keyed, "doc_key")
+    is_t = F.col(label) == target
+    per = counts.groupBy("term", "fold").agg(
+        F.sum(F.when(is_t, F.col("count")).otherwise(0)).alias("_a"), F.sum(F.when(~is_t, F.col("count")).otherwise(0)).alias("_b")
+    )
+    per_term = per.groupBy("term").agg(F.sum("_a").alias("_sa"), F.sum("_b").alias("_sb"))
+    fold_tot = per.groupBy("fold").agg(F.sum("_a").alias("_fa"), F.sum("_b").alias("_fb"))
+    totals = per_term.agg(F.sum("_sa").alias("_ta"), F.sum("_sb").alias("_tb"), F.count(F.lit(1)).alias("_v"))
+
+    def weight(a, b, ta, tb):
+        return F.log((a + 1) / (ta + F.col("_v"))) - F.log((b + 1) / (tb + F.col("_v")))
+
+    full = attach_totals(per_term, totals).select("term", weight(F.col("_sa"), F.col("_sb"), F.col("_ta"), F.col("_tb")).alias("w"))
+    grid = per_term.select("term", "_sa", "_sb", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold"))
+    oof = grid.join(per, ["term", "fold"], "left").join(F.broadcast(fold_tot), "fold", "left")
+    oof = attach_totals(oof, totals).select(
+        "term", "fold",
+        weight(F.col("_sa") - F.coalesce("_a", F.lit(0)), F.col("_sb") - F.coalesce("_b", F.lit(0)),
+               F.col("_ta") - F.coalesce("_fa", F.lit(0)), F.col("_tb") - F.coalesce("_fb", F.lit(0))).alias("w"),
+    )
+    return full, oof.withColumn("_seed", F.lit(seed)).withColumn("_folds", F.lit(folds))
+
+
+def log_odds_score(posts: DataFrame, weights: tuple[DataFrame, DataFrame], train_docs: DataFrame, stop, stems) -> DataFrame:
+    """(text, text_log_odds): summed term weights over each post's distinct processed tokens.
+
+    Training posts (those of ``train_docs``) use out-of-fold weights.
+    """
+    full, oof = weights
+    seed_folds = oof.select("_seed", "_folds").limit(1).first()
+    seed, folds = seed_folds["_seed"], seed_folds["_folds"]
+    docs = text_ops.process_tokens(posts, stop, stems)
+    in_train = train_docs.select("doc_key", F.pmod(F.xxhash64(F.lit(seed), F.col("doc_key")), F.lit(folds)).cast("int").alias("fold"))
+    terms = docs.select("doc_key", F.explode(F.array_distinct("tokens")).alias("term")).join(in_train, "doc_key", "left")
+    scored_out = terms.filter(F.col("fold").isNull()).join(full, "term")
+    scored_in = terms.filter(F.col("fold").isNotNull()).join(oof.select("term", "fold", "w"), ["term", "fold"])
+    scores = scored_out.select("doc_key", "w").unionByName(scored_in.select("doc_key", "w")).groupBy("doc_key").agg(
+        F.sum("w").alias("text_log_odds"))
+    return docs.join(scores, "doc_key", "left").select("text", F.coalesce("text_log_odds", F.lit(0.0)).alias("text_log_odds"))
+
+
 def _keyword_columns(words: list[str]) -> dict[str, F.Column]:
     low = F.lower(F.col("text"))
     return {f"kw_{i}": low.rlike(tx.whole_word_pattern(w)).cast("int") for i, w in enumerate(words)}
@@ -82,6 +135,10 @@ def item_features(spark: SparkSession, data_dir: str, rater_stat_splits=("train"
         *[F.max(F.when(F.col("final_label") == c, F.col("class_count"))).alias(f"coloc_{c}") for c in classes]
     )
     text_part = text_part.join(ccount, "text", "left").withColumns(_keyword_columns(words))
+    vdocs = voted_docs(spark, data_dir)
+    weights = log_odds_weights(vdocs)
+    text_part = text_part.join(
+        log_odds_score(posts, weights, vdocs, stop_words(spark, data_dir), word_stems(spark, data_dir)), "text")
 
     panels = demo.panel_demographics(rows, ["split", "text"])
     stats_rows = labelled_rows(spark, data_dir).filter(F.col("split").isin(*rater_stat_splits))
@@ -93,7 +150,7 @@ def item_features(spark: SparkSession, data_dir: str, rater_stat_splits=("train"
 
     table = panels.join(text_part, "text")
     columns = (
-        FEATURE_COLUMNS + ["score"] + feat.EMOTION_COLUMNS + EMOTION_SUMMARY_COLUMNS + [f"coloc_{c}" for c in classes]
+        FEATURE_COLUMNS + ["score", "text_log_odds"] + feat.EMOTION_COLUMNS + EMOTION_SUMMARY_COLUMNS + [f"coloc_{c}" for c in classes]
         + list(_keyword_columns(words)) + PANEL_COLUMNS + AGG_COLUMNS + RULE_COLUMNS
     )
     table = prep.sanitize(table.select("split", "text", *columns), columns)
