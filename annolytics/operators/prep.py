@@ -3,8 +3,6 @@ numbers, standardisation, stratified splitting and SMOTE balancing."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,68 +96,153 @@ def stratified_split(df: DataFrame, key: str, stratum: Column, p: float = 0.8, s
 
 
 def smote(df: DataFrame, key: str, cols: list[str], label: str, k: int = 5, seed: int = 123,
-          exact_max: int = 5000, projections: int = 8, window: int = 8) -> DataFrame:
+          projections: int = 4, window: int = 8) -> DataFrame:
     """Add synthetic minority rows x + u (n - x) until both classes have equal counts.
 
-    ``n`` is one of the ``k`` nearest same-class neighbours of ``x``
-    (Euclidean), drawn with ``u`` in [0, 1) from seeded hashes, so results are
-    repeatable.  Up to ``exact_max`` minority rows the neighbours are exact
-    (a pair join inside the minority class).  Beyond it, candidates are the
-    rows within ``window`` places of ``x`` along each of ``projections``
-    seeded random directions (equi-joins on ordinal ids), and the k nearest
-    candidates are used.  Output: label, synthetic flag, features array.
+    ``n`` is one of the ``k`` nearest other minority rows of ``x`` (Euclidean),
+    drawn with ``u`` in [0, 1) from seeded hashes, so results are repeatable.
+    Neighbours are exact (see :func:`exact_neighbours`); rows with identical
+    features are collapsed first, so a feature vector shared by many rows is a
+    single point with a multiplicity.  Output: label, synthetic flag, features.
     """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
+    feats = F.array(*[F.col(c).cast("double") for c in cols])
+    base = df.select(label, F.lit(False).alias("synthetic"), feats.alias("features"))
     if len(counts) < 2:
-        return df.select(label, F.lit(False).alias("synthetic"), F.array(*[F.col(c).cast("double") for c in cols]).alias("features"))
+        return base
     counts = sorted(counts, key=lambda r: (r["n"], str(r[label])))
     minority, n_min, n_maj = counts[0][label], counts[0]["n"], counts[-1]["n"]
-    feats = F.array(*[F.col(c).cast("double") for c in cols])
-    base = df.select(label, F.lit(False).alias("synthetic"), feats.alias("features"))
     need = n_maj - n_min
-    if need == 0:
+    if need == 0 or n_min < 2:
         return base
+    slots = min(k, n_min - 1)
     mino = df.filter(F.col(label) == minority).select(F.col(key).alias("_k"), feats.alias("f"))
-    mino = mino.withColumn("_h", F.xxhash64(F.lit(seed), F.col("_k")))
-    mino = ordinal_ids(mino, ["_h", "_k"], "i", bucket_col="_h").select("i", "f")
-    if n_min <= exact_max:
-        left = mino.select("i", "f")
-        right = mino.select(F.col("i").alias("j"), F.col("f").alias("g"))
-        pairs = left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").filter(F.col("i") != F.col("j"))
-    else:
-        pairs = _projection_candidates(mino, len(cols), seed, projections, window)
-    dist = F.aggregate(F.zip_with("f", "g", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
-    pairs = pairs.withColumn("d", dist)
-    nearest = pairs.withColumn("nb", F.row_number().over(Window.partitionBy("i").orderBy("d", "j"))).filter(F.col("nb") <= k)
+    vectors = mino.groupBy("f").agg(F.count(F.lit(1)).alias("m"))
+    vectors = vectors.withColumn("_h", F.xxhash64(F.lit(seed), F.col("f")))
+    vectors = ordinal_ids(vectors, ["_h"], "v", bucket_col="_h").select("v", "f", "m").persist()
+
+    rows = mino.withColumn("_h", F.xxhash64(F.lit(seed), F.col("_k"), F.col("f")))
+    rows = ordinal_ids(rows, ["_h", "_k"], "i", bucket_col="_h").select("i", "f")
     per_base = need // n_min
     extra = need % n_min
     reps = F.lit(per_base) + F.when(F.col("i") <= extra, 1).otherwise(0)
-    draws = mino.select("i", "f", F.explode(F.sequence(F.lit(1), reps)).alias("rep")).filter(reps > 0)
-    n_nb = nearest.groupBy("i").agg(F.count(F.lit(1)).alias("_m"))
-    draws = draws.join(n_nb, "i")
-    pick = (F.pmod(F.xxhash64(F.lit(seed + 1), "i", "rep"), F.col("_m")) + 1).cast("int")
+    draws = rows.select("i", "f", F.explode(F.sequence(F.lit(1), reps)).alias("rep")).filter(reps > 0)
+    draws = draws.join(vectors.select("f", "v", "m"), "f")
+    pick = (F.pmod(F.xxhash64(F.lit(seed + 1), "i", "rep"), F.lit(slots)) + 1).cast("int")
     draws = draws.withColumn("nb", pick).withColumn("u", seeded_uniform(seed + 2, F.col("i"), F.col("rep")))
-    chosen = draws.join(nearest.select("i", "nb", "g"), ["i", "nb"])
+    # Slots 1 .. m - 1 are the row's own copies (distance 0); later slots come from other vectors.
+    draws = draws.withColumn("slot", F.col("nb") - (F.col("m") - 1)).persist()
+    # Neighbours are searched only for vectors that some draw needs beyond its copies.
+    wanted = draws.filter(F.col("slot") > 0).select("v").distinct()
+    neighbours = exact_neighbours(vectors, len(cols), slots, projections, window, wanted=wanted)
+    chosen = draws.join(neighbours, ["v", "slot"], "left")
+    g = F.when(F.col("slot") <= 0, F.col("f")).otherwise(F.col("g"))
     synth = chosen.select(
         F.lit(minority).alias(label),
         F.lit(True).alias("synthetic"),
-        F.zip_with("f", "g", lambda a, b: a + F.col("u") * (b - a)).alias("features"),
+        F.zip_with("f", g, lambda a, b: a + F.col("u") * (b - a)).alias("features"),
     )
     return base.unionByName(synth)
 
 
-def _projection_candidates(points: DataFrame, dim: int, seed: int, projections: int, window: int) -> DataFrame:
-    """Candidate pairs (i, f, j, g): rows within ``window`` places along seeded random directions."""
+def _sq_distance(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def _spread_axes(vectors: DataFrame, dim: int, count: int) -> list[int]:
+    """The ``count`` coordinates with the largest variance (one aggregate row of ``dim`` numbers)."""
+    row = vectors.agg(*[F.variance(F.col("f")[t]).alias(f"v{t}") for t in range(dim)]).first()
+    ranked = sorted(range(dim), key=lambda t: (-(row[f"v{t}"] or 0.0), t))
+    return ranked[: min(count, dim)]
+
+
+def _fill_slots(pairs: DataFrame, need: Column) -> DataFrame:
+    """Per query ``v``: neighbours ordered by (distance, id) with weights ``m_j``, cut where ``need`` slots are filled.
+
+    Adds ``_cum`` (weight up to and including the row) and ``_needed``.
+    """
+    w = Window.partitionBy("v").orderBy("d", "j").rowsBetween(Window.unboundedPreceding, 0)
+    staged = pairs.withColumn("_cum", F.sum("m_j").over(w)).withColumn("_needed", need)
+    return staged.filter(F.col("_cum") - F.col("m_j") < F.col("_needed"))
+
+
+def exact_neighbours(vectors: DataFrame, dim: int, slots: int, projections: int = 4,
+                     window: int = 8, grid_dims: int = 3, wanted: DataFrame | None = None) -> DataFrame:
+    """Exact nearest other rows of each distinct vector, as ``(v, slot, g)`` for slots after its own copies.
+
+    ``vectors`` holds distinct points ``(v, f, m)`` with multiplicity ``m``; a
+    point needs ``slots - (m - 1)`` neighbour rows besides its own copies.
+    ``wanted`` (column ``v``) optionally limits the queries; every point is
+    still a candidate neighbour.
+
+    1. Candidates: points within ``window`` places in the order of each of the
+       ``projections`` coordinates with the largest variance give an upper
+       bound ``r`` on the distance of the last needed neighbour (unbounded
+       when they hold too few rows).
+    2. Verification: any point within ``r`` differs by at most ``r`` in every
+       coordinate, so points are put in cells of a grid over the
+       ``grid_dims`` widest coordinates (cell side = median ``r``) and each
+       query visits the cells its ``r``-box touches, clamped to the occupied
+       range.  Distances are computed only for points in those cells, and
+       the nearest are kept.
+    No pair outside a query's box is formed, and the result equals a brute
+    force search (ties broken by vector id).
+    """
+    need = F.lit(slots) - (F.col("m") - 1)
+    queries = vectors.filter(need > 0)
+    if wanted is not None:
+        queries = queries.join(wanted, "v", "left_semi")
+    queries = queries.persist()
+    points = vectors.select(F.col("v").alias("j"), F.col("f").alias("g"), F.col("m").alias("m_j"))
+
+    axes = _spread_axes(vectors, dim, max(projections, grid_dims))
+    cand = _projection_candidates(vectors.select(F.col("v").alias("i"), "f"), axes[:projections], window)
+    cand = cand.join(queries.select(F.col("v").alias("i")), "i", "left_semi")
+    cand = cand.select(F.col("i").alias("v"), "j").join(queries, "v").join(points, "j")
+    cand = cand.withColumn("d", F.sqrt(_sq_distance("f", "g")))
+    bounded = _fill_slots(cand, need)
+    radius = bounded.groupBy("v").agg(F.max("d").alias("_r"), F.max("_cum").alias("_got"), F.first("_needed").alias("_nd"))
+    radius = radius.select("v", F.when(F.col("_got") >= F.col("_nd"), F.col("_r")).alias("r"))
+    queries = queries.join(radius, "v", "left")
+
+    dirs = axes[:grid_dims]
+    queries = queries.withColumns({f"_s{t}": F.col("f")[a] for t, a in enumerate(dirs)})
+    points = points.withColumns({f"_s{t}": F.col("g")[a] for t, a in enumerate(dirs)})
+    side = queries.agg(F.percentile_approx("r", 0.5).alias("h")).first()["h"]
+    side = float(side) if side is not None and side > 0 else 1.0
+    cell = {f"_c{t}": F.floor(F.col(f"_s{t}") / side) for t in range(len(dirs))}
+    points = points.withColumns(cell)
+    span = points.agg(*[F.min(f"_c{t}").alias(f"lo{t}") for t in range(len(dirs))],
+                      *[F.max(f"_c{t}").alias(f"hi{t}") for t in range(len(dirs))]).first()
+    visits = queries
+    # A little slack keeps points at distance exactly r despite rounding in the projections.
+    reach = F.col("r") * (1 + 1e-9) + 1e-12
+    for t in range(len(dirs)):
+        s, r = F.col(f"_s{t}"), F.col("r")
+        lo = F.greatest(F.lit(span[f"lo{t}"]), F.when(r.isNull(), F.lit(span[f"lo{t}"])).otherwise(F.floor((s - reach) / side)))
+        hi = F.least(F.lit(span[f"hi{t}"]), F.when(r.isNull(), F.lit(span[f"hi{t}"])).otherwise(F.floor((s + reach) / side)))
+        visits = visits.withColumn(f"_c{t}", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))))
+    keys = [f"_c{t}" for t in range(len(dirs))]
+    q = visits.select("v", "f", "m", "r", *keys, *[F.col(f"_s{t}").alias(f"_q{t}") for t in range(len(dirs))])
+    joined = q.join(points, keys).filter(F.col("j") != F.col("v"))
+    for t in range(len(dirs)):
+        joined = joined.filter(F.col("r").isNull() | (F.abs(F.col(f"_q{t}") - F.col(f"_s{t}")) <= reach))
+    joined = joined.withColumn("d", F.sqrt(_sq_distance("f", "g")))
+    joined = joined.filter(F.col("r").isNull() | (F.col("d") <= F.col("r")))
+    kept = _fill_slots(joined.select("v", "m", "j", "g", "m_j", "d"), need)
+    first = F.col("_cum") - F.col("m_j") + 1
+    last = F.least(F.col("_cum"), F.col("_needed"))
+    return kept.select("v", "g", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("slot"))
+
+
+def _projection_candidates(points: DataFrame, axes: list[int], window: int) -> DataFrame:
+    """Candidate pairs (i, j): points within ``window`` places of each other in the order of each axis."""
     out = None
-    for p in range(projections):
-        direction = [math.sin(seed * 7919 + p * 104729 + d * 15485863) for d in range(dim)]
-        proj = F.aggregate(
-            F.zip_with("f", F.array(*[F.lit(v) for v in direction]), lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v
-        )
-        ranked = ordinal_ids(points.withColumn("_p", proj), ["_p", "i"], "_o", bucket_col="_p")
+    for axis in axes:
+        ranked = ordinal_ids(points.withColumn("_p", F.col("f")[axis]), ["_p", "i"], "_o", bucket_col="_p")
         offs = F.explode(F.array(*[F.lit(o) for o in range(-window, window + 1) if o != 0])).alias("_d")
-        left = ranked.select("i", "f", offs, "_o").withColumn("_t", F.col("_o") + F.col("_d"))
-        right = ranked.select(F.col("i").alias("j"), F.col("f").alias("g"), F.col("_o").alias("_t"))
-        cand = left.join(right, "_t").select("i", "f", "j", "g")
+        left = ranked.select("i", offs, "_o").withColumn("_t", F.col("_o") + F.col("_d"))
+        right = ranked.select(F.col("i").alias("j"), F.col("_o").alias("_t"))
+        cand = left.join(right, "_t").select("i", "j")
         out = cand if out is None else out.unionByName(cand)
-    return out.dropDuplicates(["i", "j"])
+    return out.distinct()

@@ -237,6 +237,33 @@ def test_smote_balances_between_neighbours(spark):
     assert again == sorted(tuple(r["features"]) for r in out)
 
 
+def test_exact_neighbours_match_brute_force(spark):
+    rnd = __import__("random").Random(3)
+    pts = []
+    for _ in range(250):
+        if pts and rnd.random() < 0.25:
+            pts.append(rnd.choice(pts))  # repeated vectors
+        else:
+            pts.append(tuple(float(rnd.randint(0, 4)) if rnd.random() < 0.5 else rnd.gauss(0, 2) for _ in range(5)))
+    multiplicity = {}
+    for p in pts:
+        multiplicity[p] = multiplicity.get(p, 0) + 1
+    vecs = [(i + 1, list(p), m) for i, (p, m) in enumerate(sorted(multiplicity.items()))]
+    df = spark.createDataFrame(vecs, "v long, f array<double>, m long")
+    slots = 5
+    got = {}
+    for r in prep.exact_neighbours(df, 5, slots).collect():
+        got.setdefault(r["v"], {})[r["slot"]] = r["g"]
+    for v, f, m in vecs:
+        needed = slots - (m - 1)
+        want = []
+        for d, j, mj in sorted((math.dist(f, g), j, mj) for j, g, mj in vecs if j != v):
+            want += [d] * mj
+        want = want[:max(needed, 0)]
+        have = [math.dist(f, got.get(v, {})[s]) for s in sorted(got.get(v, {}))]
+        assert have == pytest.approx(want)
+
+
 def test_stratified_split_counts_and_copies(spark):
     rows = [(i, "yes" if i % 3 else "no") for i in range(200)] + [(5, "yes"), (7, "yes")] + [(i, None) for i in range(300, 311)]
     df = spark.createDataFrame(rows, "row_id long, label string")
