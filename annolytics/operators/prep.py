@@ -55,19 +55,26 @@ def constant_features(df: DataFrame, cols: list[str]) -> DataFrame:
     return joined.filter(F.col("_lo").isNull() | (F.col("_lo") == F.col("_hi"))).select("feature", F.col("_lo").alias("value"))
 
 
-def fit_scaler(train: DataFrame, cols: list[str]) -> DataFrame:
-    """One row of training means and sample deviations (``<col>_mean``, ``<col>_sd``)."""
-    return train.agg(*[F.avg(c).alias(f"{c}_mean") for c in cols], *[F.stddev_samp(c).alias(f"{c}_sd") for c in cols])
+def fit_scaler(train: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Training mean and sample deviation per column, from one aggregate row (two numbers per column).
+
+    Fitting once and applying literals keeps every scored split a plain
+    projection instead of re-running the training aggregate inside each plan.
+    """
+    row = train.agg(*[F.avg(c).alias(f"{c}_mean") for c in cols], *[F.stddev_samp(c).alias(f"{c}_sd") for c in cols]).first()
+    return {c: (row[f"{c}_mean"], row[f"{c}_sd"]) for c in cols}
 
 
-def apply_scaler(df: DataFrame, scaler: DataFrame, cols: list[str]) -> DataFrame:
+def apply_scaler(df: DataFrame, scaler: dict[str, tuple[float | None, float | None]], cols: list[str]) -> DataFrame:
     """z = (x - mean) / sd with the fitted values; 0 when sd is 0 or undefined."""
-    staged = df.withColumn("_one", F.lit(1)).join(F.broadcast(scaler.withColumn("_one", F.lit(1))), "_one")
-    z = {
-        c: F.when(F.col(f"{c}_sd") > 0, (F.col(c) - F.col(f"{c}_mean")) / F.col(f"{c}_sd")).otherwise(F.lit(0.0))
-        for c in cols
-    }
-    return staged.withColumns(z).drop("_one", *[f"{c}_mean" for c in cols], *[f"{c}_sd" for c in cols])
+    z = {}
+    for c in cols:
+        mean, sd = scaler[c]
+        if sd is None or mean is None or not sd > 0:
+            z[c] = F.lit(0.0)
+        else:
+            z[c] = (F.col(c).cast("double") - F.lit(float(mean))) / F.lit(float(sd))
+    return df.withColumns(z)
 
 
 def seeded_uniform(seed: int, *cols: Column) -> Column:

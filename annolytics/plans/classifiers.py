@@ -45,6 +45,7 @@ def prepare(spark: SparkSession, data_dir: str, rater_stat_splits=("train",), ex
     else:
         table, spec = features
     train, _ = labelled_posts(spark, data_dir, table)
+    train = train.persist()
     cols = [c for c in (only or spec.columns) if c not in set(extra_drop)]
     constant = {r["feature"] for r in prep.constant_features(train, cols).collect()}
     cols = [c for c in cols if c not in constant]
