@@ -118,6 +118,37 @@ def cv_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.cross_validate(posts, grid, folds=5)
 
 
+def model_feature_importance(spark: SparkSession, data_dir: str, trees: int = 300) -> DataFrame:
+    """Forest and boosted-tree importances of every model feature beside its correlation with the label.
+
+    The forest has ``trees`` trees with the square root of the feature count
+    tried per split; the boosted model is the final family with ``trees``
+    rounds.  Importances are MLlib's impurity importances, each model's
+    summing to 1.  ``correlation`` and ``correlation_rank`` are the Pearson r
+    with the majority label over the voted training posts (standardising does
+    not change r), ranked by magnitude.  One row per feature kept for
+    modelling.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    from annolytics.operators import prep as prep_ops
+
+    d = prepare(spark, data_dir)
+    mtry = max(1, int(len(d.columns) ** 0.5))
+    forest_model = classify.forest(trees, mtry).fit(d.train)
+    boosted_model = classify.boosting(trees=trees).fit(d.train)
+    fi = forest_model.featureImportances.toArray().tolist()
+    bi = boosted_model.featureImportances.toArray().tolist()
+    rows = [(c, float(fi[i]), float(bi[i])) for i, c in enumerate(d.columns)]
+    imp = spark.createDataFrame(rows, "feature string, forest_importance double, boosted_importance double")
+    arr = vector_to_array(F.col("features"))
+    posts = d.train_posts.select(F.col("label").alias("y"), *[arr[i].alias(c) for i, c in enumerate(d.columns)])
+    corr = prep_ops.feature_correlation(posts, d.columns, "y").select(
+        "feature", F.col("r").alias("correlation"), F.col("rank").alias("correlation_rank"))
+    return imp.join(corr, "feature", "left").select(
+        "feature", "forest_importance", "boosted_importance", "correlation", "correlation_rank")
+
+
 def _evaluate(scored: DataFrame, model_name: str, threshold: float = 0.5) -> DataFrame:
     labelled = scored.filter(F.col("label").isNotNull()).withColumn("model", F.lit(model_name))
     counts = metrics.confusion_rates(metrics.macro_columns(

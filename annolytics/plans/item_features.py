@@ -42,12 +42,22 @@ class FeatureSpec:
     columns: list[str]
 
 
-def keyness_keywords(spark: SparkSession, data_dir: str, k: int = 30) -> list[str]:
-    """The ``k`` significant training terms with the largest |chi2| (a top-k list read on the driver)."""
+def keyword_terms(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """The ``k`` significant training terms with the largest |chi2|, which become the keyword flag features.
+
+    Columns: rank, term, signed chi-square (positive when the term is
+    over-used in posts voted yes), p-value and the term's token counts in
+    yes and no posts.  Ties on |chi2| go to the smaller term.
+    """
     docs = voted_docs(spark, data_dir)
     key = text_ops.keyness(text_ops.doc_term_counts(docs), docs, "yes").filter(F.col("significant"))
-    top = key.orderBy(F.desc(F.abs("chi2")), F.asc("term")).limit(k).select("term").collect()
-    return [r["term"] for r in top]
+    top = text_ops.top_k(key, [F.desc(F.abs("chi2")), F.asc("term")], k)
+    return top.select("rank", "term", "chi2", "p_value", "yes_count", "no_count")
+
+
+def keyness_keywords(spark: SparkSession, data_dir: str, k: int = 30) -> list[str]:
+    """The keyword list of :func:`keyword_terms` in rank order (at most ``k`` terms read on the driver)."""
+    return [r["term"] for r in keyword_terms(spark, data_dir, k).orderBy("rank").collect()]
 
 
 def log_odds_weights(docs: DataFrame, label: str = "final_label", target: str = "yes", folds: int = 5,
