@@ -1,10 +1,12 @@
 """Majority votes maintained while annotation rows arrive as a stream.
 
 The stream keeps one state entry per distinct post text holding three counts
-(YES-like, NO-like and all rows).  Every micro-batch writes the complete vote
-table to its own folder; the newest complete folder is the current result.  The
-checkpoint records which files were consumed and the state, so a stopped query
-restarts where it left off without losing or double-counting rows.
+(YES-like, NO-like and all rows).  Every micro-batch writes only the posts whose
+counts changed (update mode) to its own epoch folder, so a batch costs what it
+touched, not the size of the whole table.  The current table is each post's
+counts from the newest finished epoch that holds it.  The checkpoint records
+which files were consumed and the state, so a stopped query restarts where it
+left off; a replayed epoch overwrites its own folder, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ def start_vote_stream(spark: SparkSession, source: str, checkpoint: str, sink: s
 
     ``file_name`` restricts the folder to files with that name (a glob).
 
-    Each micro-batch writes the complete count table to ``sink/epoch=<id>``.
+    Each micro-batch writes the changed rows of the count table to ``sink/epoch=<id>``.
     """
     reader = spark.readStream.schema(TRAIN_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_name is not None:
@@ -59,7 +61,7 @@ def start_vote_stream(spark: SparkSession, source: str, checkpoint: str, sink: s
 
     return (
         running_counts(stream)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
@@ -68,18 +70,23 @@ def start_vote_stream(spark: SparkSession, source: str, checkpoint: str, sink: s
 
 
 def latest_votes(spark: SparkSession, sink: str) -> DataFrame:
-    """The vote table of the newest finished micro-batch."""
+    """The vote table after the newest finished micro-batch: per post, its counts from the latest epoch holding it."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(sink)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = sorted(
-        str(s.getPath().getName()) for s in fs.listStatus(path)
-        if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    )
+    done = []
+    if fs.exists(path):
+        done = sorted(
+            str(s.getPath().getName()) for s in fs.listStatus(path)
+            if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+        )
     if not done:
         empty = spark.createDataFrame([], "text string, count_yes bigint, count_no bigint, annotator_count bigint")
         return finish_votes(empty)
-    return finish_votes(spark.read.parquet(f"{sink}/{done[-1]}"))
+    batches = spark.read.option("basePath", sink).parquet(*[f"{sink}/{d}" for d in done])
+    newest = batches.groupBy("text").agg(
+        F.max_by(F.struct("count_yes", "count_no", "annotator_count"), F.col("epoch")).alias("_c"))
+    return finish_votes(newest.select("text", "_c.count_yes", "_c.count_no", "_c.annotator_count"))
 
 
 def stream_votes(spark: SparkSession, source: str, state_dir: str | None = None, max_files_per_trigger: int = 1,
