@@ -49,15 +49,22 @@ def keyword_terms(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
     over-used in posts voted yes), p-value and the term's token counts in
     yes and no posts.  Ties on |chi2| go to the smaller term.
     """
-    docs = voted_docs(spark, data_dir)
+    return _keyword_table(voted_docs(spark, data_dir), k)
+
+
+def _keyword_table(docs: DataFrame, k: int) -> DataFrame:
     key = text_ops.keyness(text_ops.doc_term_counts(docs), docs, "yes").filter(F.col("significant"))
     top = text_ops.top_k(key, [F.desc(F.abs("chi2")), F.asc("term")], k)
     return top.select("rank", "term", "chi2", "p_value", "yes_count", "no_count")
 
 
-def keyness_keywords(spark: SparkSession, data_dir: str, k: int = 30) -> list[str]:
-    """The keyword list of :func:`keyword_terms` in rank order (at most ``k`` terms read on the driver)."""
-    return [r["term"] for r in keyword_terms(spark, data_dir, k).orderBy("rank").collect()]
+def keyness_keywords(spark: SparkSession, data_dir: str, k: int = 30, docs: DataFrame | None = None) -> list[str]:
+    """The keyword list of :func:`keyword_terms` in rank order (at most ``k`` terms read on the driver).
+
+    ``docs`` optionally passes already processed voted posts.
+    """
+    docs = voted_docs(spark, data_dir) if docs is None else docs
+    return [r["term"] for r in _keyword_table(docs, k).orderBy("rank").collect()]
 
 
 def log_odds_weights(docs: DataFrame, label: str = "final_label", target: str = "yes", folds: int = 5,
@@ -128,8 +135,11 @@ def item_features(spark: SparkSession, data_dir: str, rater_stat_splits=("train"
     posts = rows.select("text").distinct()
     lex = sentiment_lexicon(spark, data_dir)
     emo = emotion_lexicon(spark, data_dir)
-    words = keyness_keywords(spark, data_dir) if keywords is None else keywords
-    colls = text_ops.collocations(voted_docs(spark, data_dir), min_count=5, k=15)
+    # The processed voted posts feed the keyword list, the collocations and the
+    # log-odds weights; they are built once per run.
+    vdocs = voted_docs(spark, data_dir).persist()
+    words = keyness_keywords(spark, data_dir, docs=vdocs) if keywords is None else keywords
+    colls = text_ops.collocations(vdocs, min_count=5, k=15)
     classes = ["no", "yes"]
 
     text_part = (
@@ -145,7 +155,6 @@ def item_features(spark: SparkSession, data_dir: str, rater_stat_splits=("train"
         *[F.max(F.when(F.col("final_label") == c, F.col("class_count"))).alias(f"coloc_{c}") for c in classes]
     )
     text_part = text_part.join(ccount, "text", "left").withColumns(_keyword_columns(words))
-    vdocs = voted_docs(spark, data_dir)
     weights = log_odds_weights(vdocs)
     text_part = text_part.join(
         log_odds_score(posts, weights, vdocs, stop_words(spark, data_dir), word_stems(spark, data_dir)), "text")
