@@ -294,3 +294,81 @@ def test_csv_round_trip(spark, tmp_path):
     src.write_csv(df, out)
     back = src.read_csv(spark, out, schema=df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def _user_cf_brute_force(rows, nn):
+    visible = {}
+    for r, i, y, role in rows:
+        if role in ("train", "known"):
+            visible.setdefault(r, []).append(y)
+    means = {r: sum(v) / len(v) for r, v in visible.items()}
+    known = {(r, i): y - means[r] for r, i, y, role in rows if role == "known"}
+    train = {(r, i): y - means[r] for r, i, y, role in rows if role == "train"}
+    sums = {}
+    for (u, i), cu in known.items():
+        for (v, j), cv in train.items():
+            if i == j:
+                d = sums.setdefault((u, v), [0.0, 0.0, 0.0])
+                d[0] += cu * cv
+                d[1] += cu * cu
+                d[2] += cv * cv
+    sims = {}
+    for (u, v), (dot, nu, nv) in sums.items():
+        if nu > 0 and nv > 0:
+            sims.setdefault(u, []).append((-dot / math.sqrt(nu * nv), v))
+    out = {}
+    for r, i, y, role in rows:
+        if role != "hidden":
+            continue
+        if r not in means:
+            out[(r, i)] = None
+            continue
+        num = den = 0.0
+        for neg_s, v in sorted(sims.get(r, []))[:nn]:
+            if (v, i) in train:
+                num += -neg_s * train[(v, i)]
+                den += abs(neg_s)
+        out[(r, i)] = means[r] + (num / den if den else 0.0)
+    return out
+
+
+def test_user_cf_hot_posts_match_brute_force(spark):
+    # Made-up ratings: post p1 is rated by every rater (a hot post), t4 rates
+    # everything the same (zero centred ratings), h3 has no visible ratings.
+    rows = [(f"t{k}", "p1", float(k % 2), "train") for k in range(8)]
+    rows += [("t0", "p2", 1.0, "train"), ("t1", "p2", 0.0, "train"), ("t2", "p3", 1.0, "train"), ("t3", "p3", 1.0, "train")]
+    rows += [("t4", "p2", 1.0, "train"), ("t4", "p3", 1.0, "train"), ("t5", "p4", 0.0, "train"), ("t6", "p4", 1.0, "train")]
+    rows += [("h0", "p1", 1.0, "known"), ("h0", "p3", 0.0, "known"), ("h0", "p2", 1.0, "hidden")]
+    rows += [("h1", "p1", 0.0, "known"), ("h1", "p2", 1.0, "known"), ("h1", "p3", 0.0, "hidden")]
+    rows += [("h2", "p1", 1.0, "known"), ("h2", "p4", 0.0, "known"), ("h2", "p1", 0.5, "hidden")]
+    rows += [("h3", "p4", 1.0, "hidden")]
+    roles = spark.createDataFrame(rows, "annotator_id string, id_exist string, rating double, role string")
+    for nn in (2, 25):
+        expected = _user_cf_brute_force(rows, nn)
+        for hot in (1, 4, 2048):
+            got = {(r.annotator_id, r.id_exist): r.prediction for r in recommend.predict_user_cf(roles, nn, hot_panel=hot).collect()}
+            assert set(got) == set(expected)
+            for k, v in expected.items():
+                assert (got[k] is None) == (v is None), k
+                if v is not None:
+                    assert got[k] == pytest.approx(v, abs=1e-12), (k, nn, hot)
+
+
+def test_shared_sums_blocks_cover_every_pair(spark):
+    left = spark.createDataFrame([("a", "k1", 1.0), ("a", "k2", 2.0), ("b", "k1", -1.0), ("b", "k3", 0.0)], "a string, k string, x double")
+    right = spark.createDataFrame([(f"v{n}", "k1", float(n)) for n in range(5)] + [("v0", "k2", 3.0), ("v9", "k3", 2.0)], "b string, k string, y double")
+    expected = {}
+    for a, k, x in left.collect():
+        for b, k2, y in right.collect():
+            if k == k2:
+                d = expected.setdefault((a, b), [0.0, 0.0, 0.0])
+                d[0] += x * y
+                d[1] += x * x
+                d[2] += y * y
+    for hot, block in ((1, 2), (3, 2), (1, 256), (100, 2)):
+        sums = recommend.shared_sums(left, right, "a", "b", "k", "x", "y", hot_panel=hot, block=block)
+        tot = sums.groupBy("a", "b").agg(F.sum("_dot"), F.sum("_nu"), F.sum("_nv")).collect()
+        got = {(r[0], r[1]): [r[2], r[3], r[4]] for r in tot}
+        # the blocked path omits pairs whose sums are all zero; those never form a similarity
+        assert {k: v for k, v in got.items() if any(v)} == {k: v for k, v in expected.items() if any(v)}
+        assert set(got) <= set(expected)
