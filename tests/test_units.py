@@ -372,3 +372,22 @@ def test_shared_sums_blocks_cover_every_pair(spark):
         # the blocked path omits pairs whose sums are all zero; those never form a similarity
         assert {k: v for k, v in got.items() if any(v)} == {k: v for k, v in expected.items() if any(v)}
         assert set(got) <= set(expected)
+
+
+def test_item_cf_hot_raters_agree_with_row_path(spark):
+    # Made-up ratings: t0 rates every post (a very active rater).
+    rows = [("t0", f"p{n}", float(n % 3 == 0), "train") for n in range(9)]
+    rows += [("t1", "p1", 1.0, "train"), ("t1", "p2", 0.0, "train"), ("t1", "p3", 1.0, "train"), ("t2", "p2", 1.0, "train"), ("t2", "p4", 0.0, "train")]
+    rows += [("t3", "p5", 1.0, "train"), ("t3", "p6", 1.0, "train")]
+    rows += [("h0", "p2", 1.0, "known"), ("h0", "p3", 0.0, "known"), ("h0", "p1", 1.0, "hidden")]
+    rows += [("h1", "p1", 0.0, "known"), ("h1", "p4", 1.0, "known"), ("h1", "p2", 0.0, "hidden"), ("h2", "p7", 1.0, "hidden")]
+    roles = spark.createDataFrame(rows, "annotator_id string, id_exist string, rating double, role string")
+    runs = []
+    for hot in (1, 3, 2048):
+        runs.append({(r.annotator_id, r.id_exist): r.prediction for r in recommend.predict_item_cf(roles, 2, hot_rater=hot).collect()})
+    assert runs[0].keys() == runs[1].keys() == runs[2].keys()
+    for key, value in runs[2].items():
+        for other in runs[:2]:
+            assert (other[key] is None) == (value is None)
+            if value is not None:
+                assert other[key] == pytest.approx(value, abs=1e-12)
