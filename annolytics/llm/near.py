@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annolytics.llm.arrays import mix, shingle_sets, utf8
+from annolytics.llm.exact import located
 from annolytics.llm.graph import connected_components
 from annolytics.llm.text import documents
 from annolytics.session import work_dir
@@ -156,6 +157,17 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
         "kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(False)))
 
 
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each component of near copies, the one with the smallest id.
+
+    Rows are told apart by their place in the table, so repeated and null ids do no harm.
+    """
+    rows = located(docs)
+    rows = rows.withColumn("__row", F.struct(F.col(id_col).alias("id"), F.col("__place").alias("place")))
+    kept = mark_near_copies(rows, "__row", text).filter("kept").select("__row")
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its component of near copies."""
     return mark_near_copies(documents(spark, data_dir))
