@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from annolytics.llm.arrays import mix, shingle_sets, utf8
+from annolytics.llm.arrays import mix, shingle_sets, slices, utf8
 from annolytics.llm.exact import located
 from annolytics.llm.graph import connected_components
 from annolytics.llm.text import documents
@@ -43,7 +43,7 @@ def set_hashes(sets: list[np.ndarray]) -> np.ndarray:
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, text) to (id, n_shingles, node, halves): the set's size, its hash and 2 x GROUPS minhash groups."""
     factors = np.random.default_rng(11).integers(0, 2**31, 2 * GROUPS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, 1)):
         sets = shingle_sets(*utf8(batch.column(1)))
         sizes = np.array([len(s) for s in sets], np.int64)
         full = np.flatnonzero(sizes)
@@ -72,7 +72,7 @@ def links(table: pa.Table) -> pa.Table:
     index; 100 * intersection >= PERCENT * union is a link.
     """
     sets, nodes = [], []
-    for batch in table.select(["node", "text"]).to_batches():
+    for batch in (part for whole in table.select(["node", "text"]).to_batches() for part in slices(whole, 1)):
         sets += shingle_sets(*utf8(batch.column(1)))
         nodes += batch.column(0).to_pylist()
     # Texts were looked up by id; where an id occurs again, others came along.

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annolytics.llm.arrays import mix, utf8
+from annolytics.llm.arrays import mix, slices, utf8
 from annolytics.llm.text import documents
 from annolytics.session import work_dir
 
@@ -80,16 +80,6 @@ def text_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     return text, at, n, key.view(np.int64), np.array(found, np.int32)
 
 
-def slices(batch: pa.RecordBatch, column: int, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of ``batch`` with about ``size`` bytes of text each."""
-    _, offsets = utf8(batch.column(column))
-    start = 0
-    while start < len(batch):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size)))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(text) to the windows of each text: text_key, start, n, key and a hash of the window's bytes."""
     for whole in batches:
@@ -109,8 +99,8 @@ def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(text, windows) to one row per window with its bytes."""
     for batch in batches:
-        for text, windows in zip(batch.column(0), batch.column(1).to_pylist()):
-            raw = text.as_py().encode()
+        for text, windows in zip(batch.column(0), batch.column(1)):
+            raw, windows = text.as_py().encode(), windows.as_py()
             yield pa.RecordBatch.from_pylist(
                 [{**w, "bytes": raw[w["start"]:w["start"] + w["n"] + LEAST - 1]} for w in windows], schema=CUT)
 
@@ -170,7 +160,7 @@ def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(text_key, text, runs) to the text's bytes without those that repeated strings cover."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, 1)):
         rows = []
         for name, text, runs in zip(*(batch.column(i).to_pylist() for i in range(3))):
             raw, kept, at, spans = text.encode(), [], 0, 0
