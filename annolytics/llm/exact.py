@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from annolytics.llm.text import documents
 from annolytics.session import work_dir
 
-DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State on disk; many small stores should not reserve space ahead.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def located(docs: DataFrame) -> DataFrame:
@@ -43,8 +46,9 @@ def digest_state(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = work_dir(spark, "digests")
     rows.write.parquet(f"{folder}/rows")
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, DISK_STATE)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         query = (
             spark.readStream.schema(rows.schema).parquet(f"{folder}/rows")
@@ -54,10 +58,11 @@ def digest_state(rows: DataFrame) -> DataFrame:
         query.awaitTermination()
         state = spark.read.format("statestore").load(f"{folder}/state")
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     keep, size = state.schema["value"].dataType.names
     return state.select("key.digest", F.col("value")[keep].alias("keep"), F.col("value")[size].alias("group_size"))
 
