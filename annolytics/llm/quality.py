@@ -92,12 +92,12 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.5) -> D
         (F.size(all_lines) - F.size(F.array_distinct(all_lines))).cast("long").alias("n_dup_lines"),
         F.array_join(good, "\n").alias("cleaned"),
         (1 - chars(good) / F.greatest(chars(all_lines), F.lit(1))).alias("lost_share"))))
-    judged = docs.withColumns({"__counts": counts, "__lines": by_line,
-                               "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)).cast("long")})
-    judged = judged.withColumns({
-        "n_words": F.col("__counts.n_words"), "word_chars": F.col("__counts.word_chars"),
-        "n_repeat_words": F.col("__counts.n_repeat_words"), "n_dup_lines": F.col("__lines.n_dup_lines"),
-        "cleaned": F.col("__lines.cleaned"), "lost_share": F.col("__lines.lost_share")}).drop("__counts", "__lines")
+    # One struct per row out of explode(): a later filter would otherwise compute all of it twice.
+    names = ("n_words", "word_chars", "n_repeat_words", "n_dup_lines", "cleaned", "lost_share")
+    judged = docs.select("*", F.explode(F.array(F.struct(
+        counts.alias("counts"), by_line.alias("lines"), F.regexp_count(body, F.lit(SYMBOLS)).cast("long").alias("n_symbols")))).alias("__judged"))
+    judged = judged.withColumns({"n_symbols": F.col("__judged.n_symbols")} | {
+        name: F.col(f"__judged.{'counts' if i < 3 else 'lines'}.{name}") for i, name in enumerate(names)}).drop("__judged")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("lost_share") <= max_lost))
 
