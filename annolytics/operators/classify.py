@@ -8,6 +8,7 @@ extracts the probability of the positive class.
 from __future__ import annotations
 
 import math
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from annolytics.operators import metrics
 from annolytics.operators.ordering import ordinal_ids
+from annolytics.session import work_dir
 
 
 def with_vector(df: DataFrame, cols: list[str] | None = None, array_col: str | None = None) -> DataFrame:
@@ -126,24 +128,34 @@ def stratified_folds(df: DataFrame, key: str, label: str = "label", folds: int =
     return numbered.withColumn("fold", F.pmod(F.col("_o") - 1, F.lit(folds)).cast("int")).drop("_h", "_o")
 
 
-def cross_validate(df: DataFrame, estimators: dict, folds: int = 5, balance=None, key: str = "key") -> DataFrame:
+def cross_validate(df: DataFrame, estimators: dict, folds: int = 5, balance=None, key: str = "key",
+                   parallel: int = 4) -> DataFrame:
     """Out-of-fold AUC, sensitivity and specificity (threshold 0.5) per grid point, and the best point by AUC.
 
     ``estimators`` maps a grid-point name to an unfitted estimator or a
     function ``fit(train_df) -> model``.  ``balance`` optionally rebalances each
-    training fold.  Returns one row per grid point.
+    training fold.  Each model's scores are written as it is fitted, ``parallel``
+    models at a time.  Returns one row per grid point.
     """
-    staged = stratified_folds(df, key, "label", folds).cache()
-    scored_all = None
-    for name, est in estimators.items():
-        for f in range(folds):
-            train = staged.filter(F.col("fold") != f)
-            if balance is not None:
-                train = balance(train)
-            model = est(train) if callable(est) and not hasattr(est, "fit") else est.fit(train)
-            held = positive_probability(model.transform(staged.filter(F.col("fold") == f)))
-            part = held.select(F.lit(name).alias("grid_point"), "p_yes", "label")
-            scored_all = part if scored_all is None else scored_all.unionByName(part)
+    spark = df.sparkSession
+    folder = work_dir(spark, "cross-validation")
+    stratified_folds(df, key, "label", folds).write.parquet(f"{folder}/folds")
+    staged = spark.read.parquet(f"{folder}/folds").cache()
+
+    def score(task: tuple[str, int]) -> None:
+        name, f = task
+        est = estimators[name]
+        train = staged.filter(F.col("fold") != f)
+        if balance is not None:
+            train = balance(train)
+        model = est(train) if callable(est) and not hasattr(est, "fit") else est.fit(train)
+        held = positive_probability(model.transform(staged.filter(F.col("fold") == f)))
+        held.select(F.lit(name).alias("grid_point"), "p_yes", "label").write.mode("append").parquet(f"{folder}/scores")
+
+    with ThreadPool(parallel) as pool:
+        pool.map(score, [(name, f) for name in estimators for f in range(folds)], chunksize=1)
+    staged.unpersist()
+    scored_all = spark.read.parquet(f"{folder}/scores")
     counts = metrics.confusion_rates(metrics.confusion_counts(scored_all, "p_yes", "label", 0.5, group=["grid_point"]))
     area = metrics.auc(scored_all, "p_yes", "label", group=["grid_point"])
     out = counts.join(area, "grid_point").select("grid_point", "auc", "sensitivity", "specificity")
@@ -152,5 +164,4 @@ def cross_validate(df: DataFrame, estimators: dict, folds: int = 5, balance=None
     result = out.join(F.broadcast(best), F.col("grid_point") == F.col("_b"), "left").withColumn(
         "best", F.col("_b").isNotNull()
     ).drop("_b")
-    staged.unpersist()
     return result

@@ -84,19 +84,22 @@ def seeded_uniform(seed: int, *cols: Column) -> Column:
 
 
 def stratified_split(df: DataFrame, key: str, stratum: Column, p: float = 0.8, seed: int = 42) -> DataFrame:
-    """``part`` = train for ceil(p * n) distinct keys of each stratum, chosen by a seeded hash; test otherwise.
+    """``part`` = train for ceil(p * n) of the n rows of each stratum, chosen by a seeded hash; test otherwise.
 
-    Rows sharing a key (repeated rows) get the same side.  Keys are numbered in
-    hash order within each stratum by the bucketed ordinal, so a stratum
-    holding most rows is still numbered in parallel.
+    Rows sharing a key (repeated rows) get the same side.  Repeated keys are drawn
+    first; single ones then fill the train part to its exact size.  They are
+    numbered in hash order within each stratum by the bucketed ordinal, so a
+    stratum holding most rows is still numbered in parallel.
     """
-    keys = df.select(key, stratum.alias("_s")).distinct()
-    keys = keys.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    numbered = ordinal_ids(keys, ["_h", key], "_rank", restart_cols=["_s"], bucket_col="_h")
-    sizes = keys.groupBy("_s").agg(F.count(F.lit(1)).alias("_n")).withColumnRenamed("_s", "_s2")
-    cut = numbered.join(F.broadcast(sizes), F.col("_s").eqNullSafe(F.col("_s2"))).drop("_s2")
-    side = F.when(F.col("_rank") <= F.ceil(F.col("_n") * p), "train").otherwise("test")
-    parts = cut.select(F.col(key).alias("_key"), F.col("_s").alias("_ps"), side.alias("part"))
+    keys = df.groupBy(key, stratum.alias("_s")).agg(F.count(F.lit(1)).alias("_w")).withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
+    drawn = (F.col("_w") > 1) & (seeded_uniform(seed, F.col(key)) < p)
+    sizes = keys.groupBy("_s").agg(
+        (F.ceil(F.round(F.sum("_w") * p, 9)) - F.coalesce(F.sum(F.when(drawn, F.col("_w"))), F.lit(0))).alias("_n")).withColumnRenamed("_s", "_s2")
+    numbered = ordinal_ids(keys.filter("_w = 1"), ["_h", key], "_rank", restart_cols=["_s"], bucket_col="_h")
+    singles = numbered.join(F.broadcast(sizes), F.col("_s").eqNullSafe(F.col("_s2"))).select(
+        key, "_s", F.when(F.col("_rank") <= F.col("_n"), "train").otherwise("test").alias("part"))
+    cut = singles.unionByName(keys.filter("_w > 1").select(key, "_s", F.when(drawn, "train").otherwise("test").alias("part")))
+    parts = cut.select(F.col(key).alias("_key"), F.col("_s").alias("_ps"), "part")
     staged = df.select(key, stratum.alias("_s"))
     out = staged.join(parts, (F.col(key) == F.col("_key")) & F.col("_s").eqNullSafe(F.col("_ps")))
     return out.select(key, "part")

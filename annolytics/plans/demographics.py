@@ -93,8 +93,9 @@ def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson chi-square test of independence of each attribute from the label."""
-    return demo.chi_square(contingency_table(spark, data_dir))
+    """Pearson chi-square test of independence of each attribute from the label; null without usable rows."""
+    attributes = spark.createDataFrame([(a,) for a in ATTRS], "attribute string")
+    return attributes.join(demo.chi_square(contingency_table(spark, data_dir)), "attribute", "left")
 
 
 def demographic_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,11 +60,11 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df, eager: bool = True):
-    """Materialise ``df`` in the shared checkpoint folder when one is configured.
+    """Materialise ``df`` in the shared checkpoint folder.
 
-    Long iterative jobs call this so a lost executor recomputes from the
-    checkpoint rather than from the source files.
+    Long iterative jobs call this so that later actions, and a lost executor, read
+    the checkpoint rather than compute from the source files again.
     """
     if shared_dir(df.sparkSession) is None:
-        return df
+        work_dir(df.sparkSession, "checkpoints")
     return df.checkpoint(eager=eager)

@@ -11,6 +11,8 @@ left off; a replayed epoch overwrites its own folder, so nothing is counted twic
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,6 +105,14 @@ def stream_votes(spark: SparkSession, source: str, state_dir: str | None = None,
     return latest_votes(spark, f"{base}/votes")
 
 
-def annotation_stream_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Majority votes of the training annotations, maintained as they stream in."""
-    return stream_votes(spark, data_dir.rstrip("/"), file_name="tweet_annotations.parquet")
+def annotation_stream_vote(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Majority votes of the training annotations, maintained as they stream in.
+
+    The table may be one file or a folder of them.  With a ``state_dir`` a later run
+    goes on where the last one stopped.  The complete vote table is written beside
+    the state, under a new name each run, and returned from there.
+    """
+    base = state_dir or work_dir(spark, "vote-stream")
+    table = f"{base}/table-{uuid.uuid4().hex}"
+    stream_votes(spark, f"{data_dir.rstrip('/')}/tweet_annotations.parquet", base, max_files_per_trigger=64).write.parquet(table)
+    return spark.read.parquet(table)

@@ -44,3 +44,15 @@ def test_stream_matches_batch_and_resumes(spark, tmp_path):
     resumed = stream.stream_votes(spark, str(source), state_dir=state, file_name="*.parquet")
     want_all = votes.majority_vote(_frame(spark, EVENTS, 0).withColumnRenamed("tweet", "text"), label="label_task1_1")
     assert _as_set(resumed) == _as_set(want_all)
+
+
+def test_table_in_a_folder_is_read_and_resumed(spark, tmp_path):
+    table, state = tmp_path / "tweet_annotations.parquet", str(tmp_path / "state")
+    table.mkdir()
+    for n in range(2):
+        _write_file(spark, EVENTS[n * 5:n * 5 + 5], n * 100, table / f"part-{n}.parquet")
+    stream.annotation_stream_vote(spark, str(tmp_path), state)
+    _write_file(spark, EVENTS[10:], 200, table / "part-2.parquet")
+    resumed = stream.annotation_stream_vote(spark, str(tmp_path), state)
+    want = votes.majority_vote(_frame(spark, EVENTS, 0).withColumnRenamed("tweet", "text"), label="label_task1_1")
+    assert _as_set(resumed) == _as_set(want)

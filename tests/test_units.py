@@ -153,7 +153,7 @@ def test_cluster_indices_example(spark):
     assert got["calinski_harabasz"] == pytest.approx(24.2)
     assert got["dunn"] == pytest.approx(2)
     assert got["davies_bouldin"] == pytest.approx(0.272727, abs=1e-6)
-    assert got["intra_cluster_distance"] == pytest.approx(3)
+    assert got["intra"] == pytest.approx(3)
 
 
 def test_weighted_profiles_equal_rows(spark):
@@ -272,9 +272,8 @@ def test_stratified_split_counts_and_copies(spark):
     side = {}
     for r in out:
         assert side.setdefault(r["row_id"], r["part"]) == r["part"]
-    for lab, n in (("yes", 133), ("no", 67), (None, 11)):
-        ids = {i for i, l in rows if l == lab}
-        assert sum(1 for i in ids if side[i] == "train") == math.ceil(0.8 * n)
+    for lab, n in (("yes", 135), ("no", 67), (None, 11)):
+        assert sum(side[i] == "train" for i, l in rows if l == lab) == math.ceil(0.8 * n)
     again = {r["row_id"]: r["part"] for r in prep.stratified_split(df.repartition(5), "row_id", F.col("label"), 0.8, 42).collect()}
     assert again == side
 
@@ -391,3 +390,19 @@ def test_item_cf_hot_raters_agree_with_row_path(spark):
             assert (other[key] is None) == (value is None)
             if value is not None:
                 assert other[key] == pytest.approx(value, abs=1e-12)
+
+
+def test_lone_point_has_silhouette_zero(spark):
+    prof = spark.createDataFrame([([0.0], 2, 0), ([1.0], 1, 0), ([9.0], 1, 1)], "x array<double>, w long, cluster int")
+    got = cl.silhouette(prof).first()["silhouette"]
+    # Points at 0 (twice): a = (0 + 1) / 2, b = 9; the lone point at 9 counts 0.
+    assert got == pytest.approx((2 * (1 - 0.5 / 9) + (1 - 1 / 8)) / 4)
+
+
+def test_random_predictions_depend_on_seed_and_pair_only(spark):
+    roles = spark.createDataFrame([("a", 1, 1.0, "hidden"), ("b", 1, 0.0, "hidden"), ("b", 2, 0.0, "known")],
+                                  "annotator_id string, id_exist long, rating double, role string")
+    one = {tuple(r) for r in recommend.predict_random(roles, 1).collect()}
+    assert len(one) == 2 and all(0 <= r[2] < 1 for r in one)
+    assert one == {tuple(r) for r in recommend.predict_random(roles.repartition(3), 1).collect()}
+    assert one != {tuple(r) for r in recommend.predict_random(roles, 2).collect()}
