@@ -142,18 +142,20 @@ def cross_validate(df: DataFrame, estimators: dict, folds: int = 5, balance=None
     stratified_folds(df, key, "label", folds).write.parquet(f"{folder}/folds")
     staged = spark.read.parquet(f"{folder}/folds").cache()
 
-    def score(task: tuple[str, int]) -> None:
-        name, f = task
+    tasks = [(name, f) for name in estimators for f in range(folds)]
+
+    def score(number: int) -> None:
+        name, f = tasks[number]
         est = estimators[name]
         train = staged.filter(F.col("fold") != f)
         if balance is not None:
             train = balance(train)
         model = est(train) if callable(est) and not hasattr(est, "fit") else est.fit(train)
         held = positive_probability(model.transform(staged.filter(F.col("fold") == f)))
-        held.select(F.lit(name).alias("grid_point"), "p_yes", "label").write.mode("append").parquet(f"{folder}/scores")
+        held.select(F.lit(name).alias("grid_point"), "p_yes", "label").write.parquet(f"{folder}/scores/fit={number}")
 
     with ThreadPool(parallel) as pool:
-        pool.map(score, [(name, f) for name in estimators for f in range(folds)], chunksize=1)
+        pool.map(score, range(len(tasks)), chunksize=1)
     staged.unpersist()
     scored_all = spark.read.parquet(f"{folder}/scores")
     counts = metrics.confusion_rates(metrics.confusion_counts(scored_all, "p_yes", "label", 0.5, group=["grid_point"]))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from annolytics.functions import text as tx
 from annolytics.functions.stats import _chi2_sf
+from annolytics.operators import classify
 from annolytics.operators import cluster as cl
 from annolytics.operators import demographics as demo
 from annolytics.operators import features as feat
@@ -406,3 +407,11 @@ def test_random_predictions_depend_on_seed_and_pair_only(spark):
     assert len(one) == 2 and all(0 <= r[2] < 1 for r in one)
     assert one == {tuple(r) for r in recommend.predict_random(roles.repartition(3), 1).collect()}
     assert one != {tuple(r) for r in recommend.predict_random(roles, 2).collect()}
+
+
+def test_cross_validation_scores_every_grid_point(spark):
+    rows = spark.createDataFrame([(i, float(i % 2), i % 2 + (i * 7919 % 100) / 80) for i in range(200)], "key long, label double, x double")
+    grid = {f"mtry={m}": classify.forest(5, m, 3) for m in (1, 2)}
+    got = classify.cross_validate(classify.with_vector(rows.withColumn("y", F.col("x") * 2), ["x", "y"]), grid, folds=3).collect()
+    assert {r["grid_point"] for r in got} == set(grid) and sum(r["best"] for r in got) == 1
+    assert all(0.8 < r["auc"] <= 1 for r in got)
