@@ -114,5 +114,7 @@ def annotation_stream_vote(spark: SparkSession, data_dir: str, state_dir: str |
     """
     base = state_dir or work_dir(spark, "vote-stream")
     table = f"{base}/table-{uuid.uuid4().hex}"
-    stream_votes(spark, f"{data_dir.rstrip('/')}/tweet_annotations.parquet", base, max_files_per_trigger=64).write.parquet(table)
+    # A stream's plain path must be a folder; a pattern may match a single file too.
+    source = f"{data_dir.rstrip('/')}/tweet_annotations.parque[t]"
+    stream_votes(spark, source, base, max_files_per_trigger=64).write.parquet(table)
     return spark.read.parquet(table)
