@@ -42,17 +42,65 @@ def fit_lasso(train: DataFrame, reg: float = 0.002154435, alpha: float = 1.0):
     return LogisticRegression(elasticNetParam=alpha, regParam=reg, standardization=False, maxIter=200).fit(train)
 
 
-def fit_tree(train: DataFrame, min_gain: float = 0.001, max_depth: int = 5, min_leaf: int = 40, seed: int = 123):
-    """A single classification tree; a split must gain at least ``min_gain`` impurity.
+class PrunedTree(Model):
+    """A fitted tree whose leaves carry the yes share of the branch they were merged into."""
 
-    MLlib has no cost-complexity pruning, so depth and leaf size keep the tree
-    small instead.
+    def __init__(self, grown, shares: list[float]):
+        super().__init__()
+        self.grown, self.shares = grown, shares
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        share = F.element_at(F.lit(self.shares), F.col("_leaf").cast("int") + 1)
+        scored = self.grown.transform(df).drop("rawPrediction", "prediction", "probability")
+        return scored.withColumn("probability", array_to_vector(F.array(1 - share, share))).drop("_leaf")
+
+
+def pruned_shares(root, leaves: dict[int, tuple[int, int]], complexity: float) -> list[float]:
+    """The yes share per leaf, left to right, after merging branches that improve the fit too little.
+
+    ``leaves`` maps a leaf's number to its (rows, yes rows).  A branch stays when
+    its splits lower the summed Gini impurity by at least ``complexity`` times the
+    root's for each split.
+    """
+    def impurity(n: int, yes: int) -> float:
+        return 2.0 * yes * (n - yes) / n if n else 0.0
+
+    penalty = complexity * impurity(*(sum(part) for part in zip(*leaves.values())))
+    shares: list[float] = []
+
+    def visit(node) -> tuple[int, int, float]:
+        first = len(shares)
+        if node.getClass().getSimpleName() == "LeafNode":
+            n, yes = leaves.get(first, (0, 0))
+            shares.append(yes / n if n else node.prediction())
+            return n, yes, impurity(n, yes)
+        left, right = visit(node.leftChild()), visit(node.rightChild())
+        n, yes, cost = left[0] + right[0], left[1] + right[1], left[2] + right[2] + penalty
+        if n and impurity(n, yes) <= cost:
+            shares[first:] = [yes / n] * (len(shares) - first)
+            cost = impurity(n, yes)
+        return n, yes, cost
+
+    visit(root)
+    return shares
+
+
+def fit_tree(train: DataFrame, complexity: float = 0.001, leaf_share: float = 0.01, seed: int = 123) -> PrunedTree:
+    """A single classification tree; each split must improve the whole fit by a share of at least ``complexity``.
+
+    The tree is grown until a leaf would hold less than ``leaf_share`` of the
+    rows, which bounds its size whatever the table's, and then pruned.
     """
-    return DecisionTreeClassifier(minInfoGain=min_gain, maxDepth=max_depth, minInstancesPerNode=min_leaf, seed=seed).fit(train)
+    grown = DecisionTreeClassifier(maxDepth=30, minWeightFractionPerNode=leaf_share, leafCol="_leaf", seed=seed).fit(train)
+    counts = grown.transform(train).groupBy("_leaf").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("yes")).collect()
+    leaves = {int(r["_leaf"]): (r["n"], int(r["yes"])) for r in counts}
+    return PrunedTree(grown, pruned_shares(grown._call_java("rootNode"), leaves, complexity))
 
 
-def forest(trees: int = 300, mtry: int = 2, max_depth: int = 12, seed: int = 123) -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=trees, featureSubsetStrategy=str(mtry), maxDepth=max_depth, seed=seed)
+def forest(trees: int = 300, mtry: int = 2, leaf_share: float = 0.005, seed: int = 123) -> RandomForestClassifier:
+    """Trees grown until a leaf would hold less than ``leaf_share`` of the rows; 30 levels are MLlib's limit."""
+    return RandomForestClassifier(numTrees=trees, featureSubsetStrategy=str(mtry), maxDepth=30,
+                                  minWeightFractionPerNode=leaf_share, maxMemoryInMB=512, seed=seed)
 
 
 def boosting(trees: int = 300, depth: int = 3, rate: float = 0.05, min_leaf: int = 10, seed: int = 123) -> GBTClassifier:
@@ -129,7 +177,7 @@ def stratified_folds(df: DataFrame, key: str, label: str = "label", folds: int =
 
 
 def cross_validate(df: DataFrame, estimators: dict, folds: int = 5, balance=None, key: str = "key",
-                   parallel: int = 4) -> DataFrame:
+                   parallel: int = 8) -> DataFrame:
     """Out-of-fold AUC, sensitivity and specificity (threshold 0.5) per grid point, and the best point by AUC.
 
     ``estimators`` maps a grid-point name to an unfitted estimator or a

@@ -3,6 +3,8 @@ numbers, standardisation, stratified splitting and SMOTE balancing."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,6 +157,41 @@ def smote(df: DataFrame, key: str, cols: list[str], label: str, k: int = 5, seed
     return base.unionByName(synth)
 
 
+def smote_sample(df: DataFrame, key: str, cols: list[str], label: str, k: int = 5, seed: int = 123) -> DataFrame:
+    """:func:`smote` for a table of bounded size, such as the sample a classifier is fitted on.
+
+    The minority rows are sent to every task, which finds neighbours by plain
+    distances; the caller bounds their number.  Output: label, features.
+    """
+    feats = F.array(*[F.col(c).cast("double") for c in cols])
+    base = df.select(label, feats.alias("features"))
+    counts = sorted(((r["count"], str(r[label]), r[label]) for r in df.groupBy(label).count().collect()))
+    if len(counts) < 2 or counts[0][0] < 2 or counts[0][0] == counts[-1][0]:
+        return base
+    n, need, minority = counts[0][0], counts[-1][0] - counts[0][0], counts[0][2]
+    rows = df.filter(F.col(label) == minority).select(F.col(key).alias("_k"), feats.alias("f"))
+    pool = df.sparkSession.sparkContext.broadcast(
+        np.array([r["f"] for r in rows.orderBy(F.xxhash64(F.lit(seed), "_k"), "_k").collect()]))
+
+    def between(batches):
+        points = pool.value
+        squares = (points ** 2).sum(axis=1)
+        for batch in batches:
+            made = []
+            for i, pick, u in zip(batch["i"], batch["pick"], batch["u"]):
+                gap = squares - 2 * points @ points[i]
+                gap[i] = np.inf
+                nearest = np.argsort(gap, kind="stable")[pick]
+                made.append(points[i] + u * (points[nearest] - points[i]))
+            yield pd.DataFrame({"features": made})
+
+    draws = df.sparkSession.range(need).select(
+        (F.col("id") % n).alias("i"), F.pmod(F.xxhash64(F.lit(seed + 1), "id"), F.lit(min(k, n - 1))).alias("pick"),
+        seeded_uniform(seed + 2, F.col("id")).alias("u"))
+    made = draws.mapInPandas(between, "features array<double>")
+    return base.unionByName(made.select(F.lit(minority).alias(label), "features"))
+
+
 def _sq_distance(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 

@@ -10,13 +10,15 @@ final model.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annolytics.operators import classify, metrics, prep
 from annolytics.plans.item_features import AGG_COLUMNS, FeatureSpec, item_features, labelled_posts
-from annolytics.session import cut_lineage
+from annolytics.session import cut_lineage, work_dir
 from annolytics.sources.annotations import raw_split, write_csv
 
 FINAL_THRESHOLD = 0.51
@@ -33,24 +35,25 @@ class ModelData:
 
 
 def prepare(spark: SparkSession, data_dir: str, rater_stat_splits=("train",), extra_drop: list[str] = tuple(AGG_COLUMNS),
-            only: list[str] | None = None, features: tuple | None = None) -> ModelData:
+            fit_posts: int = 50_000) -> ModelData:
     """Feature table, constant-column drop, SMOTE, scaler and vectors for every split.
 
+    Models are fitted on about ``fit_posts`` voted posts at most, drawn by a hash of
+    the text; the scaler and all feature statistics use every post.
+
     By default the rater-statistic panel features are left out: dev raters are
     mostly new, so those features would be filled for training posts only.
     """
-    if features is None:
-        table, spec = item_features(spark, data_dir, rater_stat_splits=rater_stat_splits)
-        table = cut_lineage(table)
-    else:
-        table, spec = features
+    table, spec = item_features(spark, data_dir, rater_stat_splits=rater_stat_splits)
+    table = cut_lineage(table)
     train, _ = labelled_posts(spark, data_dir, table)
     train = train.persist()
-    cols = [c for c in (only or spec.columns) if c not in set(extra_drop)]
+    cols = [c for c in spec.columns if c not in set(extra_drop)]
     constant = {r["feature"] for r in prep.constant_features(train, cols).collect()}
     cols = [c for c in cols if c not in constant]
     scaler = prep.fit_scaler(train, cols)
-    balanced = prep.smote(train, "text", cols, "y", k=5, seed=123)
+    sample = train.filter(prep.seeded_uniform(123, F.col("text")) * train.count() < fit_posts)
+    balanced = prep.smote_sample(sample, "text", cols, "y", k=5, seed=123)
     balanced = balanced.select((F.col("y")).alias("label"), *[F.col("features")[i].alias(c) for i, c in enumerate(cols)])
     balanced = classify.with_vector(prep.apply_scaler(balanced, scaler, cols), cols).select("label", "features")
     posts = classify.with_vector(prep.apply_scaler(train, scaler, cols), cols).select("text", F.col("y").alias("label"), "features")
@@ -167,18 +170,18 @@ def post_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
     at 0.5; the boosted row also carries the dev-tuned threshold.
     """
     d = prepare(spark, data_dir)
-    dev = d.dev
+    dev = cut_lineage(d.dev)
     models = {
         "lasso": classify.fit_lasso(d.train),
         "rbf_svm": classify.fit_rbf_svm(d.train, len(d.columns)),
         "tree": classify.fit_tree(d.train),
-        "forest": tuned_forest(d.train, mtry_grid=(2, 4, 8), trees=100, folds=3)[0],
+        "forest": tuned_forest(d.train)[0],
         "boosted": classify.boosting().fit(d.train),
     }
     out = None
     scored_boost = None
     for name, model in models.items():
-        scored = _score(model, dev).join(dev.select("text", "label"), "text")
+        scored = cut_lineage(_score(model, dev).join(dev.select("text", "label"), "text"))
         if name == "boosted":
             scored_boost = scored
         row = _evaluate(scored, name)
@@ -193,8 +196,9 @@ def score_unlabeled(spark: SparkSession, data_dir: str, out_path: str | None = N
     """Score every test annotation row with the final boosted model and label it YES or NO.
 
     Features, scaler and model are fitted on training data; panel statistics
-    also use dev labels.  Rows with equal text get equal scores.  When
-    ``out_path`` is given the predictions are written as a headered CSV folder.
+    also use dev labels.  Rows with equal text get equal scores.  The predictions
+    are written as a headered CSV folder to ``out_path``, by default a new folder
+    in the shared one.
     """
     d = prepare(spark, data_dir, rater_stat_splits=("train", "dev"), extra_drop=())
     model = classify.boosting().fit(d.train)
@@ -203,11 +207,10 @@ def score_unlabeled(spark: SparkSession, data_dir: str, out_path: str | None = N
                                                       F.col("annotator_id").alias("annotator"), "text")
     out = rows.join(scores, "text", "left").select(
         "row_id", "id_exist", "annotator",
-        F.coalesce(F.col("score"), F.lit(0.5)).alias("score"),
+        F.coalesce(F.col("score"), F.raise_error(F.lit("a test post has no score")).cast("double")).alias("score"),
     )
-    out = out.withColumn("label", F.when(F.col("score") >= threshold, "YES").otherwise("NO"))
-    if out_path is not None:
-        write_csv(out, out_path)
+    out = cut_lineage(out.withColumn("label", F.when(F.col("score") >= threshold, "YES").otherwise("NO")))
+    write_csv(out, out_path or work_dir(spark, "predictions"))
     return out
 
 
@@ -221,29 +224,29 @@ ABLATION_CANDIDATES = ["prop_age_18_22", "prop_doctorate", "prop_algeria", "midd
                        "agg_label_variance", "agg_label_entropy"]
 
 
-def feature_ablation(spark: SparkSession, data_dir: str, trees: int = 300) -> DataFrame:
-    """Dev AUC, binary F1 and macro metrics at 0.5 of the boosted model on the text baseline plus one panel feature."""
-    table, spec = item_features(spark, data_dir)
-    table = cut_lineage(table)
-    base = [c for c in spec.columns if c not in set(ABLATION_CANDIDATES)]
-    out = None
-    for name, extra in [("baseline", [])] + [(c, [c]) for c in ABLATION_CANDIDATES]:
-        try:
-            d = prepare(spark, data_dir, only=base + extra, features=(table, spec), extra_drop=())
-            model = classify.boosting(trees=trees).fit(d.train)
-            scored = _score(model, d.dev).join(d.dev.select("text", "label"), "text")
-            labelled = scored.filter(F.col("label").isNotNull()).withColumn("model", F.lit(name))
-            m = metrics.macro_columns(metrics.confusion_counts(labelled, "probability", "label", 0.5, group=["model"]))
-            area = metrics.auc(labelled, "probability", "label", group=["model"])
-            row = m.join(area, "model").select(
-                F.col("model").alias("feature_set"), "auc", F.col("f1_yes").alias("f1_binary"),
-                F.col("precision_macro"), F.col("recall_macro"), "f1_macro", "f1_of_macros", F.lit("ok").alias("status"),
-            )
-        except Exception as err:
-            row = spark.createDataFrame(
-                [(name, None, None, None, None, None, None, f"failed: {type(err).__name__}")],
-                "feature_set string, auc double, f1_binary double, precision_macro double, recall_macro double, "
-                "f1_macro double, f1_of_macros double, status string",
-            )
-        out = row if out is None else out.unionByName(row)
-    return out
+def feature_ablation(spark: SparkSession, data_dir: str, trees: int = 300, parallel: int = 4) -> DataFrame:
+    """Dev AUC, binary F1 and macro metrics at 0.5 of the boosted model on the text baseline plus one panel feature.
+
+    The table is balanced and scaled once with all features, so that every
+    feature set trains on the same posts, real and synthetic.  Rater statistics
+    come from both labelled splits: most dev raters have no training labels.
+    A candidate that is constant over training gives the baseline's figures.
+    """
+    d = prepare(spark, data_dir, rater_stat_splits=("train", "dev"), extra_drop=())
+    dev = cut_lineage(d.dev.filter(F.col("label").isNotNull()))
+    base = [i for i, c in enumerate(d.columns) if c not in set(ABLATION_CANDIDATES)]
+    folder = work_dir(spark, "ablation")
+
+    def score(name: str) -> None:
+        kept = VectorSlicer(inputCol="all", outputCol="features",
+                            indices=base + [i for i, c in enumerate(d.columns) if c == name])
+        model = classify.boosting(trees=trees).fit(kept.transform(d.train.withColumnRenamed("features", "all")))
+        scored = classify.positive_probability(model.transform(kept.transform(dev.withColumnRenamed("features", "all"))))
+        scored.select("text", F.col("p_yes").alias("probability"), "label").write.parquet(f"{folder}/feature_set={name}")
+
+    with ThreadPool(parallel) as pool:
+        pool.map(score, ["baseline", *ABLATION_CANDIDATES], chunksize=1)
+    scored = spark.read.parquet(folder)
+    m = metrics.macro_columns(metrics.confusion_counts(scored, "probability", "label", 0.5, group=["feature_set"]))
+    return m.join(metrics.auc(scored, "probability", "label", group=["feature_set"]), "feature_set").select(
+        "feature_set", "auc", F.col("f1_yes").alias("f1_binary"), "precision_macro", "recall_macro", "f1_macro", "f1_of_macros")
