@@ -97,7 +97,7 @@ def fit_tree(train: DataFrame, complexity: float = 0.001, leaf_share: float = 0.
     return PrunedTree(grown, pruned_shares(grown._call_java("rootNode"), leaves, complexity))
 
 
-def forest(trees: int = 300, mtry: int = 2, leaf_share: float = 0.005, seed: int = 123) -> RandomForestClassifier:
+def forest(trees: int = 300, mtry: int = 2, leaf_share: float = 0.01, seed: int = 123) -> RandomForestClassifier:
     """Trees grown until a leaf would hold less than ``leaf_share`` of the rows; 30 levels are MLlib's limit."""
     return RandomForestClassifier(numTrees=trees, featureSubsetStrategy=str(mtry), maxDepth=30,
                                   minWeightFractionPerNode=leaf_share, maxMemoryInMB=512, seed=seed)

@@ -9,6 +9,7 @@ from annolytics.functions.labels import folded_label_value
 from annolytics.operators import demographics as demo
 from annolytics.operators import profiles
 from annolytics.plans.consensus import RATER_LABEL_STATS_SQL, dev_rows, labelled_rows, test_rows, train_rows
+from annolytics.session import work_dir
 from annolytics.sources import annotations as src
 from annolytics.sources.lookups import country_regions
 
@@ -16,13 +17,14 @@ ATTRS = demo.ATTRIBUTES
 
 
 def ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Canonical annotation table of all three splits, written partitioned by split when ``out_path`` is given.
+    """Canonical annotation table of all three splits, written partitioned by split and read back.
+
+    ``out_path`` is by default a new folder in the shared one.
 
     Fails before writing anything when a split lacks a required column.
     """
     table = src.read_annotations(spark, data_dir)
-    if out_path is None:
-        return table
+    out_path = out_path or work_dir(spark, "annotations")
     src.write_annotations(table, out_path)
     return spark.read.schema(src.CANONICAL_SCHEMA).parquet(out_path).select(*src.CANONICAL_SCHEMA.names)
 

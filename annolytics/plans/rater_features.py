@@ -9,6 +9,7 @@ from annolytics.operators import profiles
 from annolytics.operators import raters as rt
 from annolytics.plans.consensus import labelled_rows
 from annolytics.plans.demographics import all_rows, codes, roster
+from annolytics.session import cut_lineage, work_dir
 from annolytics.sources.annotations import write_csv
 from annolytics.functions.labels import exact_label_value
 from annolytics.plans.consensus import train_rows
@@ -45,8 +46,8 @@ def export_rater_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     """One row per (split, rater present in it): bias model, neighbour bias, confidence and label statistics.
 
     Label statistics come from the same split's labels; the unlabelled test
-    split takes the rater's dev statistics.  With ``out_dir`` one headered CSV
-    folder per split is written.
+    split takes the rater's dev statistics.  One headered CSV file per split is
+    written to ``out_dir``, by default a new folder in the shared one.
     """
     knn, pred = _knn(spark, data_dir)
     present = all_rows(spark, data_dir).select("split", "annotator_id").distinct()
@@ -54,10 +55,9 @@ def export_rater_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     test_stats = stats.filter(F.col("split") == "dev").withColumn("split", F.lit("test"))
     stats = stats.unionByName(test_stats)
     out = present.join(pred, "annotator_id", "left").join(knn, "annotator_id", "left").join(stats, ["split", "annotator_id"], "left")
-    out = out.select("split", "annotator_id", "predicted_sexist_rate", "demographic_knn_bias", "bias_confidence",
-                     "mean_label", "label_variance", "label_entropy")
-    if out_dir is not None:
-        write_csv(out.repartition("split"), out_dir, partition_by=["split"])
+    out = cut_lineage(out.select("split", "annotator_id", "predicted_sexist_rate", "demographic_knn_bias", "bias_confidence",
+                     "mean_label", "label_variance", "label_entropy"))
+    write_csv(out.repartition("split"), out_dir or work_dir(spark, "rater-features"), partition_by=["split"])
     return out
 
 
