@@ -64,7 +64,10 @@ def prepare(spark: SparkSession, data_dir: str, rater_stat_splits=("train",), ex
     dev = classify.with_vector(prep.apply_scaler(dev, scaler, cols), cols).select("text", "features").join(truth, "text", "left")
     test = table.filter(F.col("split") == "test")
     test = classify.with_vector(prep.apply_scaler(test, scaler, cols), cols).select("text", "features")
-    return ModelData(cut_lineage(balanced), posts, dev, test, cols, spec)
+    balanced = cut_lineage(balanced)
+    # Iterative fits run thousands of short jobs: one task per 10,000 rows.
+    balanced = balanced.coalesce(1 + balanced.count() // 10_000)
+    return ModelData(balanced, posts, dev, test, cols, spec)
 
 
 def _score(model, df: DataFrame) -> DataFrame:
