@@ -97,10 +97,10 @@ def fit_tree(train: DataFrame, complexity: float = 0.001, leaf_share: float = 0.
     return PrunedTree(grown, pruned_shares(grown._call_java("rootNode"), leaves, complexity))
 
 
-def forest(trees: int = 300, mtry: int = 2, leaf_share: float = 0.01, seed: int = 123) -> RandomForestClassifier:
-    """Trees grown until a leaf would hold less than ``leaf_share`` of the rows; 30 levels are MLlib's limit."""
+def forest(trees: int = 300, mtry: int = 2, min_leaf: int = 1, seed: int = 123) -> RandomForestClassifier:
+    """Fully grown trees: a leaf may hold as few as ``min_leaf`` rows; 30 levels are MLlib's limit."""
     return RandomForestClassifier(numTrees=trees, featureSubsetStrategy=str(mtry), maxDepth=30,
-                                  minWeightFractionPerNode=leaf_share, maxMemoryInMB=512, seed=seed)
+                                  minInstancesPerNode=min_leaf, maxMemoryInMB=512, seed=seed)
 
 
 def boosting(trees: int = 300, depth: int = 3, rate: float = 0.05, min_leaf: int = 10, seed: int = 123) -> GBTClassifier:

@@ -415,3 +415,12 @@ def test_cross_validation_scores_every_grid_point(spark):
     got = classify.cross_validate(classify.with_vector(rows.withColumn("y", F.col("x") * 2), ["x", "y"]), grid, folds=3).collect()
     assert {r["grid_point"] for r in got} == set(grid) and sum(r["best"] for r in got) == 1
     assert all(0.8 < r["auc"] <= 1 for r in got)
+
+
+def test_forest_tells_a_small_group_apart(spark):
+    rows = spark.createDataFrame([(float(i < 10), float(i % 2), float(i < 10 or i % 2)) for i in range(2000)],
+                                 "flag double, odd double, label double")
+    train = classify.with_vector(rows, ["flag", "odd"])
+    scored = classify.positive_probability(classify.forest(20, 2).fit(train).transform(train))
+    got = scored.filter("flag = 1 and odd = 0").collect()
+    assert len(got) == 5 and all(r["p_yes"] > 0.8 for r in got)
