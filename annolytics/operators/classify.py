@@ -13,9 +13,9 @@ from multiprocessing.pool import ThreadPool
 import numpy as np
 import pandas as pd
 from pyspark.ml import Model, Transformer
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,13 +85,16 @@ def pruned_shares(root, leaves: dict[int, tuple[int, int]], complexity: float) -
     return shares
 
 
-def fit_tree(train: DataFrame, complexity: float = 0.001, leaf_share: float = 0.01, seed: int = 123) -> PrunedTree:
+def fit_tree(train: DataFrame, complexity: float = 0.001, min_leaf: int = 7, seed: int = 123) -> PrunedTree:
     """A single classification tree; each split must improve the whole fit by a share of at least ``complexity``.
 
-    The tree is grown until a leaf would hold less than ``leaf_share`` of the
-    rows, which bounds its size whatever the table's, and then pruned.
+    The tree is grown down to leaves of ``min_leaf`` rows, whatever the table's
+    size, and then pruned.  A pure group must hold about ``complexity`` of the rows
+    to count, so each feature is cut at up to 1,024 thresholds.  Variance of a 0/1
+    label is half its Gini impurity, so a regressor finds the same splits; MLlib's
+    classifier would merge neighbouring leaves with the same majority.
     """
-    grown = DecisionTreeClassifier(maxDepth=30, minWeightFractionPerNode=leaf_share, leafCol="_leaf", seed=seed).fit(train)
+    grown = DecisionTreeRegressor(maxDepth=30, maxBins=1024, minInstancesPerNode=min_leaf, leafCol="_leaf", seed=seed).fit(train)
     counts = grown.transform(train).groupBy("_leaf").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("yes")).collect()
     leaves = {int(r["_leaf"]): (r["n"], int(r["yes"])) for r in counts}
     return PrunedTree(grown, pruned_shares(grown._call_java("rootNode"), leaves, complexity))

@@ -424,3 +424,10 @@ def test_forest_tells_a_small_group_apart(spark):
     scored = classify.positive_probability(classify.forest(20, 2).fit(train).transform(train))
     got = scored.filter("flag = 1 and odd = 0").collect()
     assert len(got) == 5 and all(r["p_yes"] > 0.8 for r in got)
+
+
+def test_tree_keeps_a_small_pure_group(spark):
+    rows = spark.createDataFrame([(float(i), float(i < 10 or i % 2)) for i in range(2000)], "x double, label double")
+    train = classify.with_vector(rows, ["x"])
+    got = classify.positive_probability(classify.fit_tree(train).transform(train)).filter("x < 8").collect()
+    assert len(got) == 8 and all(r["p_yes"] > 0.9 for r in got)
