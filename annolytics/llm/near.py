@@ -41,7 +41,7 @@ def set_hashes(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, n_shingles, node, halves): the set's size, its hash and 2 x GROUPS minhash groups."""
+    """(id, text, place) to (id, place, n_shingles, node, halves): the set's size, its hash and 2 x GROUPS minhash groups."""
     factors = np.random.default_rng(11).integers(0, 2**31, 2 * GROUPS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
     for batch in (part for whole in batches for part in slices(whole, 1)):
         sets = shingle_sets(*utf8(batch.column(1)))
@@ -60,9 +60,9 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 halves[full, g] = key
         flat = pa.array(halves.view(np.int64).ravel())
         yield pa.record_batch([
-            batch.column(0), pa.array(sizes), pa.array(set_hashes(sets)),
+            batch.column(0), batch.column(2), pa.array(sizes), pa.array(set_hashes(sets)),
             pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * 2 * GROUPS), flat)],
-            ["id", "n_shingles", "node", "halves"])
+            ["id", "place", "n_shingles", "node", "halves"])
 
 
 def links(table: pa.Table) -> pa.Table:
@@ -113,17 +113,21 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     component_id is the smallest id that can be reached over links of at least 75 %
     similarity; a document is kept if that is its own.  Texts without words (null
     ones too) have no shingle and no link.  Equal sets count as one node with the
-    smallest of their ids.  A null id reaches others but is no component's name.
+    smallest of their ids.  A null id reaches others but is no component's name; its
+    text is found by its place in the table.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+    texts = located(docs).select(F.col(id_col).alias("id"), F.col(text).alias("text"),
+                                 F.when(F.col(id_col).isNull(), F.col("__place")).alias("place"))
     folder = work_dir(spark, "near")
-    id_type = texts.schema["id"].dataType.simpleString()
-    (texts.mapInArrow(signatures, f"id {id_type}, n_shingles long, node long, halves array<long>")
+    id_type, place_type = (texts.schema[name].dataType.simpleString() for name in ("id", "place"))
+    (texts.mapInArrow(signatures, f"id {id_type}, place {place_type}, n_shingles long, node long, halves array<long>")
      .write.parquet(f"{folder}/signatures"))
     rows = spark.read.parquet(f"{folder}/signatures")
     classes = rows.filter("n_shingles > 0").groupBy("node").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("halves").alias("halves"))
+        F.min("id").alias("id"), F.min("place").alias("place"), F.first("n_shingles").alias("n_shingles"),
+        F.first("halves").alias("halves"))
+    at = F.struct("id", F.when(F.col("id").isNull(), F.col("place")).alias("place")).alias("at")
 
     # Table keys: each group of the first collection with each of the second.
     keys = classes.select("node", "halves", F.explode(F.sequence(F.lit(0), F.lit(GROUPS * GROUPS - 1))).alias("k")).select(
@@ -134,16 +138,16 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     groups.write.parquet(f"{folder}/candidates")
 
     # Large groups are cut into blocks that meet in pairs; small ones share a block.
-    members = spark.read.parquet(f"{folder}/candidates").join(classes.select("node", "id", "n_shingles"), "node")
+    members = spark.read.parquet(f"{folder}/candidates").join(classes.select("node", at, "n_shingles"), "node")
     weights = members.groupBy("root").agg(F.sum("n_shingles").alias("weight"))
     total = weights.filter(F.col("weight") <= BLOCK).agg(F.sum("weight")).first()[0] or 0
     blocks = F.ceil(F.col("weight") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     placed = members.join(weights, "root").select(
-        "node", "id", F.when(blocks == 1, F.pmod(F.xxhash64("root"), F.lit(total // BLOCK + 1))).otherwise(F.col("root")).alias("bin"),
+        "node", "at", F.when(blocks == 1, F.pmod(F.xxhash64("root"), F.lit(total // BLOCK + 1))).otherwise(F.col("root")).alias("bin"),
         (blocks > 1).alias("large"), own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
-        "node", "id", "bin", "large", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    found = (texts.filter(F.col("text").isNotNull()).join(placed, "id")
+        "node", "at", "bin", "large", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    found = (texts.filter(F.col("text").isNotNull()).select("text", at).join(placed, "at")
              .groupBy("bin", "large", "low", "high").applyInArrow(links, "a long, b long"))
     found.write.parquet(f"{folder}/links")
     components = connected_components(spark.read.parquet(f"{folder}/links"))

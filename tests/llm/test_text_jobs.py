@@ -102,6 +102,16 @@ def test_near_copies_equal_brute_force(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_null_id_links_two_texts(spark):
+    words = prose(12, 200).split()
+    left, right = ["new"] * 24 + words[24:], words[:-24] + ["end"] * 24
+    rows = [(1, " ".join(left)), (None, " ".join(words)), (2, " ".join(right))]
+    alone = near.mark_near_copies(spark.createDataFrame([rows[0], rows[2]], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in alone} == {1: 1, 2: 2}
+    found = near.mark_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, None: 1, 2: 1}
+
+
 def test_one_near_copy_stays(docs):
     left = near.drop_near_copies(docs)
     assert left.columns == docs.columns
