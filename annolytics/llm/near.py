@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annolytics.llm.arrays import mix, shingle_sets, slices, utf8
@@ -133,8 +133,9 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     keys = classes.select("node", "halves", F.explode(F.sequence(F.lit(0), F.lit(GROUPS * GROUPS - 1))).alias("k")).select(
         "node", F.xxhash64("k", F.get("halves", F.floor(F.col("k") / GROUPS).cast("int")),
                            F.get("halves", F.col("k") % GROUPS + GROUPS)).alias("key"))
-    nearest = F.first("node").over(Window.partitionBy("key").orderBy("node"))
-    groups = connected_components(keys.select(F.col("node").alias("a"), nearest.alias("b")).filter("a != b"))
+    # Minima combine before they are dealt out, so a key that many texts share is no single task's work.
+    shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).filter("b != last")
+    groups = connected_components(keys.join(shared, "key").select(F.col("node").alias("a"), "b").filter("a != b"))
     groups.write.parquet(f"{folder}/candidates")
 
     # Large groups are cut into blocks that meet in pairs; small ones share a block.
