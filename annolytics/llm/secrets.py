@@ -21,7 +21,7 @@ ASSIGN = NAMES + "[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
 ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
 # Tokens with a digit and letters, as service keys and signed tokens have them.
-GENERIC = "(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{20,}"
+GENERIC = "(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}"
 KINDS = ("assign", "access", "hex", "generic")
 SPAN = "struct<start:int,end:int,kind:int,value:string>"
 

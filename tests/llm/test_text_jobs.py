@@ -162,6 +162,14 @@ def test_secret_spans_and_redaction(spark):
     assert "é <secret>' <secret> x" in left and left.count(rows[1][1]) == 3 and "nothing here" in left
 
 
+def test_generic_token_with_a_late_digit_or_letter(spark):
+    # Tokens made up for this test.
+    rows = [("Q" * 60 + "7",), ("7" * 60 + "Q",), ("Q" * 60,), ("7" * 60,)]
+    found = secrets.scan_secrets(spark.createDataFrame([(t, "a/b") for t, in rows], "text string, source string")).collect()
+    assert {r["text"]: [(s["start"], s["end"]) for s in r["spans"] if s["kind"] == 3] for r in found} == {
+        rows[0][0]: [(0, 61)], rows[1][0]: [(0, 61)], rows[2][0]: [], rows[3][0]: []}
+
+
 def test_languages_are_told_apart(spark, sf01):
     rows = spark.read.parquet(f"{sf01}/documents.parquet").filter("lang is not null and text is not null and char_length(text) > 60")
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
