@@ -71,17 +71,22 @@ def start_vote_stream(spark: SparkSession, source: str, checkpoint: str, sink: s
     )
 
 
-def latest_votes(spark: SparkSession, sink: str) -> DataFrame:
-    """The vote table after the newest finished micro-batch: per post, its counts from the latest epoch holding it."""
+def finished_epochs(spark: SparkSession, sink: str) -> list[str]:
+    """Names of the completely written folders in ``sink``, oldest first."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(sink)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    if fs.exists(path):
-        done = sorted(
-            str(s.getPath().getName()) for s in fs.listStatus(path)
-            if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-        )
+    if not fs.exists(path):
+        return []
+    return sorted(
+        str(s.getPath().getName()) for s in fs.listStatus(path)
+        if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+    )
+
+
+def latest_votes(spark: SparkSession, sink: str) -> DataFrame:
+    """The vote table after the newest finished micro-batch: per post, its counts from the latest epoch holding it."""
+    done = finished_epochs(spark, sink)
     if not done:
         empty = spark.createDataFrame([], "text string, count_yes bigint, count_no bigint, annotator_count bigint")
         return finish_votes(empty)
