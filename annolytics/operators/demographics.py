@@ -110,15 +110,16 @@ def panel_cluster_counts(df: DataFrame, key: str, cluster_col: str, k: int) -> D
     )
 
 
-def panel_feature_means(df: DataFrame, raters: DataFrame, key: str, rater: str, cols: list[str],
+def panel_feature_means(df: DataFrame, raters: DataFrame, key: str | list[str], rater: str, cols: list[str],
                         prefix: str = "agg_") -> DataFrame:
     """Null-skipping mean per post of rater features joined onto its rows.
 
     The rater table has one row per rater; adaptive execution broadcasts it when
     small and splits a hot rater's partition otherwise.
     """
-    joined = df.select(key, rater).join(raters.select(rater, *cols), rater, "left")
-    return joined.groupBy(key).agg(*[F.avg(c).alias(f"{prefix}{c}") for c in cols])
+    keys = [key] if isinstance(key, str) else key
+    joined = df.select(*keys, rater).join(raters.select(rater, *cols), rater, "left")
+    return joined.groupBy(*keys).agg(*[F.avg(c).alias(f"{prefix}{c}") for c in cols])
 
 
 def map_region(df: DataFrame, regions: DataFrame, country: str = "country", default: str = "Other") -> DataFrame:

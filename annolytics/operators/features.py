@@ -3,7 +3,7 @@ sentences, style, lexicon sentiment and emotions, and rule flags."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annolytics.functions import text as tx
@@ -41,12 +41,12 @@ def collocation_flags(posts: DataFrame, phrases: DataFrame, text: str = "text",
     return flagged.join(counts, [text, label]).select(text, label, "collocation", "flag", "class_count")
 
 
+def length_columns(text: str = "text") -> list[Column]:
+    return [F.length(F.col(text)).cast("long").alias("char_count"), tx.white_space_pieces(F.col(text)).alias("word_count")]
+
+
 def length_features(posts: DataFrame, text: str = "text") -> DataFrame:
-    return posts.select(
-        text,
-        F.length(F.col(text)).cast("long").alias("char_count"),
-        tx.white_space_pieces(F.col(text)).alias("word_count"),
-    )
+    return posts.select(text, *length_columns(text))
 
 
 def post_sentences(posts: DataFrame, text: str = "text") -> DataFrame:
@@ -54,7 +54,7 @@ def post_sentences(posts: DataFrame, text: str = "text") -> DataFrame:
     return exploded.select(text, (F.col("pos") + 1).cast("int").alias("pos"), "sentence")
 
 
-def style_features(posts: DataFrame, text: str = "text") -> DataFrame:
+def style_columns(text: str = "text") -> list[Column]:
     """Mean word length, words per sentence, type-token ratio, ? and ! counts, ASCII capital share."""
     t = F.col(text)
     w = tx.words(t)
@@ -63,15 +63,18 @@ def style_features(posts: DataFrame, text: str = "text") -> DataFrame:
     n_sent = F.size(tx.sentences(t))
     letters = F.length(F.regexp_replace(t, "[^A-Za-z]", ""))
     caps = F.length(F.regexp_replace(t, "[^A-Z]", ""))
-    return posts.select(
-        text,
+    return [
         F.when(n > 0, total_len / n).otherwise(0.0).alias("avg_word_length"),
         F.when(n_sent > 0, n / n_sent).otherwise(0.0).alias("avg_sentence_length"),
         F.when(n > 0, F.size(F.array_distinct(w)) / n).otherwise(0.0).alias("lexical_diversity"),
         tx.char_count(t, r"?").alias("question_marks"),
         tx.char_count(t, r"!").alias("exclamation_marks"),
         F.when(letters > 0, caps / letters).otherwise(0.0).alias("capital_ratio"),
-    )
+    ]
+
+
+def style_features(posts: DataFrame, text: str = "text") -> DataFrame:
+    return posts.select(text, *style_columns(text))
 
 
 def _word_scores(keyed: DataFrame, key_cols: list[str], source: str, lexicon: DataFrame) -> DataFrame:
@@ -89,9 +92,11 @@ def sentiment_score(posts: DataFrame, lexicon: DataFrame, text: str = "text") ->
     return out.select(text, F.coalesce("score", F.lit(0)).cast("decimal(16,3)").alias("score"))
 
 
-def sentiment_sequence(posts: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
-    """Variance, range and shift of sentence scores, and all-positive / all-negative / mixed flags."""
-    keyed = with_doc_key(posts.select(text), text)
+def sentence_scores(keyed: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
+    """Variance, range and shift of sentence scores, and all-positive / all-negative / mixed flags, per ``doc_key``.
+
+    A post without sentences has no row.
+    """
     sents = keyed.select("doc_key", F.posexplode(tx.sentences(F.col(text))).alias("pos", "sentence"))
     scores = _word_scores(sents, ["doc_key", "pos"], "sentence", lexicon)
     full = sents.join(scores, ["doc_key", "pos"], "left").withColumn("s", F.coalesce("score", F.lit(0)).cast("decimal(16,3)"))
@@ -104,20 +109,37 @@ def sentiment_sequence(posts: DataFrame, lexicon: DataFrame, text: str = "text")
         F.min("s").alias("_min"),
         F.max("s").alias("_max"),
     )
-    out = keyed.join(per_doc, "doc_key", "left")
-    two = F.coalesce(F.col("_n"), F.lit(0)) >= 2
-    has = F.coalesce(F.col("_n"), F.lit(0)) >= 1
-    return out.select(
-        text,
+    two = F.col("_n") >= 2
+    return per_doc.select(
+        "doc_key",
         F.when(two, F.col("_var")).otherwise(0.0).alias("sentiment_variance"),
         F.when(two, F.col("_range")).otherwise(0.0).alias("sentiment_range"),
         F.when(two, F.col("_shift")).otherwise(0.0).alias("sentiment_shift"),
-        F.when(has & (F.col("_min") > 0), 1).otherwise(0).alias("all_positive"),
-        F.when(has & (F.col("_max") < 0), 1).otherwise(0).alias("all_negative"),
-        F.when(has & (F.col("_max") > 0) & (F.col("_min") < 0), 1).otherwise(0).alias("mixed"),
+        F.when(F.col("_min") > 0, 1).otherwise(0).alias("all_positive"),
+        F.when(F.col("_max") < 0, 1).otherwise(0).alias("all_negative"),
+        F.when((F.col("_max") > 0) & (F.col("_min") < 0), 1).otherwise(0).alias("mixed"),
     )
 
 
+def sentiment_sequence(posts: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
+    """The measures of :func:`sentence_scores` for every post; all 0 without a sentence."""
+    keyed = with_doc_key(posts.select(text), text)
+    scores = sentence_scores(keyed, lexicon, text)
+    return keyed.join(scores, "doc_key", "left").drop("doc_key").fillna(0, scores.columns[1:])
+
+
+def lexicon_hits(keyed: DataFrame, valences: DataFrame, emotions: DataFrame, text: str = "text") -> DataFrame:
+    """Summed valence (``score``) and words of each emotion per ``doc_key``, from one pass over the distinct words.
+
+    A post without a listed word has no row.
+    """
+    lexicon = valences.groupBy("word").agg(F.sum("valence").alias("valence")).join(
+        emotions.groupBy("word").agg(F.collect_set("emotion").alias("emotions")), "word", "full")
+    found = keyed.select("doc_key", F.explode(tx.lexicon_words(F.col(text))).alias("word")).join(bounded_broadcast(lexicon), "word")
+    return found.groupBy("doc_key").agg(
+        F.sum("valence").cast("double").alias("score"), *[F.count_if(F.array_contains("emotions", e)).alias(e) for e in EMOTION_COLUMNS])
+
+
 def emotion_counts(posts: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
     """(text, emotion, hits) for all ten emotions: distinct words of the post linked to each."""
     keyed = with_doc_key(posts.select(text), text)
@@ -138,20 +160,23 @@ def emotion_wide(counts: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def emotion_summary(wide: DataFrame, text: str = "text") -> DataFrame:
+def emotion_summary_columns() -> list[Column]:
     """Negative-to-positive ratio, number of emotions present and dominant emotion (first in order on ties)."""
     arr = F.array(*[F.col(e) for e in EMOTIONS])
     names = F.array(*[F.lit(e) for e in EMOTIONS])
     top = F.array_max(arr)
     dominant = F.when(top > 0, F.element_at(names, F.array_position(arr, top).cast("int"))).otherwise(F.lit("none"))
-    return wide.select(
-        text,
+    return [
         F.when(F.col("positive") == 0, F.col("negative").cast("double"))
         .otherwise(F.col("negative") / F.col("positive"))
         .alias("neg_pos_ratio"),
         F.size(F.filter(arr, lambda x: x > 0)).cast("int").alias("emotional_complexity"),
         dominant.alias("dominant_emotion"),
-    )
+    ]
+
+
+def emotion_summary(wide: DataFrame, text: str = "text") -> DataFrame:
+    return wide.select(text, *emotion_summary_columns())
 
 
 # Words of the five panel rule flags: a word with a high doctorate share, a
@@ -160,7 +185,7 @@ def emotion_summary(wide: DataFrame, text: str = "text") -> DataFrame:
 RULE_WORDS = {"w1": "whore", "w2": "hate", "w3": "women", "w4": "bitch", "w5": "rape", "w6": "like"}
 
 
-def rule_flags(panels: DataFrame, words: dict | None = None, text: str = "text", keys: tuple = ("split",)) -> DataFrame:
+def rule_columns(words: dict | None = None, text: str = "text") -> list[Column]:
     """Five 0/1 rules joining case-insensitive substrings with panel doctorate share and Middle Eastern flag."""
     w = {**RULE_WORDS, **(words or {})}
     low = F.lower(F.col(text))
@@ -169,12 +194,14 @@ def rule_flags(panels: DataFrame, words: dict | None = None, text: str = "text",
         return low.contains(w[key].lower())
 
     doc = F.col("prop_doctorate")
-    return panels.select(
-        *keys,
-        text,
+    return [
         (has("w1") & F.coalesce(doc > 0.30, F.lit(False))).cast("int").alias("rule_word_doctorate_high"),
         (has("w2") & has("w3")).cast("int").alias("rule_pair"),
         (has("w4") & F.coalesce(doc < 0.20, F.lit(False))).cast("int").alias("rule_word_doctorate_low"),
         (has("w5") & (F.col("middle_eastern") == 0)).cast("int").alias("rule_word_no_middle_eastern"),
         (has("w6") & has("w3")).cast("int").alias("rule_pair_2"),
-    )
+    ]
+
+
+def rule_flags(panels: DataFrame, words: dict | None = None, text: str = "text", keys: tuple = ("split",)) -> DataFrame:
+    return panels.select(*keys, text, *rule_columns(words, text))

@@ -27,14 +27,14 @@ def clean_posts(posts: DataFrame, text: str = "text") -> DataFrame:
 
 
 def process_tokens(docs: DataFrame, stop_words: DataFrame, stems: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``doc_key`` and ordered ``tokens``: cleaned, tokenised, stop words and numbers removed, stemmed.
+    """Add ``doc_key``, if it is missing, and ordered ``tokens``: cleaned, tokenised, stop words and numbers removed, stemmed.
 
     ``docs`` must have one row per text.  Tokens are exploded with their
     position, filtered by an anti join with the stop words, mapped by a left join
     with the stems and gathered back in position order; empty documents keep an
     empty array.
     """
-    keyed = with_doc_key(docs, text)
+    keyed = docs if "doc_key" in docs.columns else with_doc_key(docs, text)
     exploded = keyed.select("doc_key", F.posexplode(tx.raw_tokens(tx.clean_text(F.col(text)))).alias("pos", "token"))
     kept = exploded.filter(~F.col("token").rlike(tx.DIGITS_ONLY))
     kept = kept.join(bounded_broadcast(stop_words.select(F.col("word").alias("token"))), "token", "left_anti")

@@ -23,6 +23,7 @@ from annolytics.plans.consensus import labelled_rows, train_votes
 from annolytics.plans.corpus import voted_docs
 from annolytics.plans.demographics import all_rows
 from annolytics.plans.model_prep import FEATURE_COLUMNS
+from annolytics.session import cut_lineage
 from annolytics.sources.lookups import emotion_lexicon, sentiment_lexicon, stop_words, word_stems
 
 PANEL_COLUMNS = ["prop_age_18_22", "prop_doctorate", "prop_algeria", "middle_eastern"]
@@ -102,9 +103,9 @@ def log_odds_weights(docs: DataFrame, label: str = "final_label", target: str =
 
 
 def log_odds_score(posts: DataFrame, weights: tuple[DataFrame, DataFrame], train_docs: DataFrame, stop, stems) -> DataFrame:
-    """(text, text_log_odds): summed term weights over each post's distinct processed tokens.
+    """(doc_key, text_log_odds): summed term weights over each post's distinct processed tokens.
 
-    Training posts (those of ``train_docs``) use out-of-fold weights.
+    A post without weighed tokens has no row.  Training posts (those of ``train_docs``) use out-of-fold weights.
     """
     full, oof = weights
     seed_folds = oof.select("_seed", "_folds").limit(1).first()
@@ -114,9 +115,8 @@ def log_odds_score(posts: DataFrame, weights: tuple[DataFrame, DataFrame], train
     terms = docs.select("doc_key", F.explode(F.array_distinct("tokens")).alias("term")).join(in_train, "doc_key", "left")
     scored_out = terms.filter(F.col("fold").isNull()).join(full, "term")
     scored_in = terms.filter(F.col("fold").isNotNull()).join(oof.select("term", "fold", "w"), ["term", "fold"])
-    scores = scored_out.select("doc_key", "w").unionByName(scored_in.select("doc_key", "w")).groupBy("doc_key").agg(
+    return scored_out.select("doc_key", "w").unionByName(scored_in.select("doc_key", "w")).groupBy("doc_key").agg(
         F.sum("w").alias("text_log_odds"))
-    return docs.join(scores, "doc_key", "left").select("text", F.coalesce("text_log_odds", F.lit(0.0)).alias("text_log_odds"))
 
 
 def _keyword_columns(words: list[str]) -> dict[str, F.Column]:
@@ -131,43 +131,36 @@ def item_features(spark: SparkSession, data_dir: str, rater_stat_splits=("train"
     ``rater_stat_splits`` names the labelled splits whose rater statistics feed
     the ``agg_`` panel features.
     """
-    rows = all_rows(spark, data_dir) if panel_rows is None else panel_rows
-    posts = rows.select("text").distinct()
-    lex = sentiment_lexicon(spark, data_dir)
-    emo = emotion_lexicon(spark, data_dir)
+    rows = text_ops.with_doc_key(all_rows(spark, data_dir) if panel_rows is None else panel_rows)
+    # Stored by doc_key, so that the joins below find the posts in place.
+    posts = cut_lineage(rows.select("doc_key", "text").distinct().repartition("doc_key"))
     # The processed voted posts feed the keyword list, the collocations and the
     # log-odds weights; they are built once per run.
     vdocs = voted_docs(spark, data_dir).persist()
     words = keyness_keywords(spark, data_dir, docs=vdocs) if keywords is None else keywords
-    colls = text_ops.collocations(vdocs, min_count=5, k=15)
     classes = ["no", "yes"]
 
-    text_part = (
-        feat.length_features(posts)
-        .join(feat.style_features(posts), "text")
-        .join(feat.sentiment_sequence(posts, lex), "text")
-        .join(feat.sentiment_score(posts, lex).withColumn("score", F.col("score").cast("double")), "text")
-    )
-    wide = feat.emotion_wide(feat.emotion_counts(posts, emo))
-    text_part = text_part.join(wide, "text").join(feat.emotion_summary(wide), "text").drop("dominant_emotion")
-    cflags = feat.collocation_flags(posts, colls).select("text", "final_label", "class_count").distinct()
-    ccount = cflags.groupBy("text").agg(
-        *[F.max(F.when(F.col("final_label") == c, F.col("class_count"))).alias(f"coloc_{c}") for c in classes]
+    lowered = F.lower(F.col("text"))
+    phrases = text_ops.collocations(vdocs, min_count=5, k=15).select("final_label", "collocation").collect()  # k a class
+    matched = {c: sum((lowered.contains(r["collocation"]).cast("int") for r in phrases if r["final_label"] == c), F.lit(0)) for c in classes}
+    lex = sentiment_lexicon(spark, data_dir)
+    odds = log_odds_score(posts, log_odds_weights(vdocs), vdocs, stop_words(spark, data_dir), word_stems(spark, data_dir))
+    features = (
+        posts.select("doc_key", "text", *feat.length_columns(), *feat.style_columns(), *[n.alias(f"coloc_{c}") for c, n in matched.items()],
+                     *[flag.alias(name) for name, flag in _keyword_columns(words).items()])
+        .join(feat.sentence_scores(posts, lex), "doc_key", "left")
+        .join(feat.lexicon_hits(posts, lex, emotion_lexicon(spark, data_dir)), "doc_key", "left")
+        .join(odds, "doc_key", "left")
+        .fillna(0, feat.EMOTION_COLUMNS)
+        .select("*", *feat.emotion_summary_columns()[:2])
     )
-    text_part = text_part.join(ccount, "text", "left").withColumns(_keyword_columns(words))
-    weights = log_odds_weights(vdocs)
-    text_part = text_part.join(
-        log_odds_score(posts, weights, vdocs, stop_words(spark, data_dir), word_stems(spark, data_dir)), "text")
 
-    panels = demo.panel_demographics(rows, ["split", "text"])
     stats_rows = labelled_rows(spark, data_dir).filter(F.col("split").isin(*rater_stat_splits))
     stats = profiles.rater_label_stats(stats_rows, ["annotator_id"])
-    aggs = demo.panel_feature_means(rows.withColumn("_k", F.concat_ws("\u0000", "split", "text")), stats, "_k",
-                                    "annotator_id", RATER_STAT_COLUMNS)
-    panels = panels.withColumn("_k", F.concat_ws("\u0000", "split", "text")).join(aggs, "_k", "left").drop("_k")
-    panels = panels.join(feat.rule_flags(panels).drop(), ["split", "text"])
-
-    table = panels.join(text_part, "text")
+    panel = ["split", "doc_key"]
+    panels = demo.panel_demographics(rows, panel).join(
+        demo.panel_feature_means(rows, stats, panel, "annotator_id", RATER_STAT_COLUMNS), panel)
+    table = panels.join(features, "doc_key").select("*", *feat.rule_columns())
     columns = (
         FEATURE_COLUMNS + ["score", "text_log_odds"] + feat.EMOTION_COLUMNS + EMOTION_SUMMARY_COLUMNS + [f"coloc_{c}" for c in classes]
         + list(_keyword_columns(words)) + PANEL_COLUMNS + AGG_COLUMNS + RULE_COLUMNS
