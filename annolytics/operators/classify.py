@@ -59,13 +59,13 @@ def pruned_shares(root, leaves: dict[int, tuple[int, int]], complexity: float) -
     """The yes share per leaf, left to right, after merging branches that improve the fit too little.
 
     ``leaves`` maps a leaf's number to its (rows, yes rows).  A branch stays when
-    its splits lower the summed Gini impurity by at least ``complexity`` times the
-    root's for each split.
+    its splits lower the number of misclassified rows by at least ``complexity`` times
+    the root's for each split.
     """
-    def impurity(n: int, yes: int) -> float:
-        return 2.0 * yes * (n - yes) / n if n else 0.0
+    def errors(n: int, yes: int) -> int:
+        return min(yes, n - yes)
 
-    penalty = complexity * impurity(*(sum(part) for part in zip(*leaves.values())))
+    penalty = complexity * errors(*(sum(part) for part in zip(*leaves.values())))
     shares: list[float] = []
 
     def visit(node) -> tuple[int, int, float]:
@@ -73,12 +73,12 @@ def pruned_shares(root, leaves: dict[int, tuple[int, int]], complexity: float) -
         if node.getClass().getSimpleName() == "LeafNode":
             n, yes = leaves.get(first, (0, 0))
             shares.append(yes / n if n else node.prediction())
-            return n, yes, impurity(n, yes)
+            return n, yes, errors(n, yes)
         left, right = visit(node.leftChild()), visit(node.rightChild())
         n, yes, cost = left[0] + right[0], left[1] + right[1], left[2] + right[2] + penalty
-        if n and impurity(n, yes) <= cost:
+        if n and errors(n, yes) <= cost:
             shares[first:] = [yes / n] * (len(shares) - first)
-            cost = impurity(n, yes)
+            cost = errors(n, yes)
         return n, yes, cost
 
     visit(root)
@@ -100,10 +100,13 @@ def fit_tree(train: DataFrame, complexity: float = 0.001, min_leaf: int = 7, see
     return PrunedTree(grown, pruned_shares(grown._call_java("rootNode"), leaves, complexity))
 
 
-def forest(trees: int = 300, mtry: int = 2, min_leaf: int = 1, seed: int = 123) -> RandomForestClassifier:
-    """Fully grown trees: a leaf may hold as few as ``min_leaf`` rows; 30 levels are MLlib's limit."""
-    return RandomForestClassifier(numTrees=trees, featureSubsetStrategy=str(mtry), maxDepth=30,
-                                  minInstancesPerNode=min_leaf, maxMemoryInMB=512, seed=seed)
+def forest(trees: int = 300, mtry: int = 2, min_leaf: int = 5, seed: int = 123) -> RandomForestClassifier:
+    """Trees grown down to leaves of ``min_leaf`` rows, whatever the table's size; 30 levels are MLlib's limit.
+
+    Each row's node is kept beside the row, so that growing trees are not sent to every task.
+    """
+    return RandomForestClassifier(numTrees=trees, featureSubsetStrategy=str(mtry), maxDepth=30, minInstancesPerNode=min_leaf,
+                                  maxMemoryInMB=512, cacheNodeIds=True, checkpointInterval=10, seed=seed)
 
 
 def boosting(trees: int = 300, depth: int = 3, rate: float = 0.05, min_leaf: int = 10, seed: int = 123) -> GBTClassifier:

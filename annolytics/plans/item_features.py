@@ -133,7 +133,8 @@ def item_features(spark: SparkSession, data_dir: str, rater_stat_splits=("train"
     """
     rows = text_ops.with_doc_key(all_rows(spark, data_dir) if panel_rows is None else panel_rows)
     # Stored by doc_key, so that the joins below find the posts in place.
-    posts = cut_lineage(rows.select("doc_key", "text").distinct().repartition("doc_key"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    posts = cut_lineage(rows.select("doc_key", "text").distinct().repartition(parts, "doc_key"))
     # The processed voted posts feed the keyword list, the collocations and the
     # log-odds weights; they are built once per run.
     vdocs = voted_docs(spark, data_dir).persist()
