@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annolytics.operators import classify, metrics, prep
+from annolytics.operators.demographics import ATTRIBUTES
+from annolytics.operators.label_events import agreement_by_group, latest_labels
 from annolytics.plans.item_features import AGG_COLUMNS, FeatureSpec, item_features, labelled_posts
 from annolytics.session import cut_lineage, work_dir
 from annolytics.sources.annotations import raw_split, write_csv
@@ -32,6 +34,18 @@ class ModelData:
     test: DataFrame       # every distinct test post, scaled: text, features
     columns: list[str]
     spec: FeatureSpec
+    table: DataFrame      # every (split, post), unscaled feature columns
+    scaler: dict          # fitted on the voted training posts
+
+
+def balanced_rows(posts: DataFrame, cols: list[str], scaler: dict, fit_posts: int = 50_000) -> DataFrame:
+    """Rows to fit a model on: a sample of about ``fit_posts`` of ``posts`` (text, y, ``cols``), balanced and scaled."""
+    sample = posts.filter(prep.seeded_uniform(123, F.col("text")) * posts.count() < fit_posts)
+    balanced = prep.smote_sample(sample, "text", cols, "y", k=5, seed=123)
+    balanced = balanced.select((F.col("y")).alias("label"), *[F.col("features")[i].alias(c) for i, c in enumerate(cols)])
+    balanced = cut_lineage(classify.with_vector(prep.apply_scaler(balanced, scaler, cols), cols).select("label", "features"))
+    # Iterative fits run thousands of short jobs: one task per 10,000 rows.
+    return balanced.coalesce(1 + balanced.count() // 10_000)
 
 
 def prepare(spark: SparkSession, data_dir: str, rater_stat_splits=("train",), extra_drop: list[str] = tuple(AGG_COLUMNS),
@@ -52,10 +66,7 @@ def prepare(spark: SparkSession, data_dir: str, rater_stat_splits=("train",), ex
     constant = {r["feature"] for r in prep.constant_features(train, cols).collect()}
     cols = [c for c in cols if c not in constant]
     scaler = prep.fit_scaler(train, cols)
-    sample = train.filter(prep.seeded_uniform(123, F.col("text")) * train.count() < fit_posts)
-    balanced = prep.smote_sample(sample, "text", cols, "y", k=5, seed=123)
-    balanced = balanced.select((F.col("y")).alias("label"), *[F.col("features")[i].alias(c) for i, c in enumerate(cols)])
-    balanced = classify.with_vector(prep.apply_scaler(balanced, scaler, cols), cols).select("label", "features")
+    balanced = balanced_rows(train, cols, scaler, fit_posts)
     posts = classify.with_vector(prep.apply_scaler(train, scaler, cols), cols).select("text", F.col("y").alias("label"), "features")
     from annolytics.plans.consensus import dev_majority_vote
 
@@ -64,10 +75,7 @@ def prepare(spark: SparkSession, data_dir: str, rater_stat_splits=("train",), ex
     dev = classify.with_vector(prep.apply_scaler(dev, scaler, cols), cols).select("text", "features").join(truth, "text", "left")
     test = table.filter(F.col("split") == "test")
     test = classify.with_vector(prep.apply_scaler(test, scaler, cols), cols).select("text", "features")
-    balanced = cut_lineage(balanced)
-    # Iterative fits run thousands of short jobs: one task per 10,000 rows.
-    balanced = balanced.coalesce(1 + balanced.count() // 10_000)
-    return ModelData(balanced, posts, dev, test, cols, spec)
+    return ModelData(balanced, posts, dev, test, cols, spec, table, scaler)
 
 
 def _score(model, df: DataFrame) -> DataFrame:
@@ -174,13 +182,16 @@ def post_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     d = prepare(spark, data_dir)
     dev = cut_lineage(d.dev)
-    models = {
-        "lasso": classify.fit_lasso(d.train),
-        "rbf_svm": classify.fit_rbf_svm(d.train, len(d.columns)),
-        "tree": classify.fit_tree(d.train),
-        "forest": tuned_forest(d.train)[0],
-        "boosted": classify.boosting().fit(d.train),
+    fits = {
+        "lasso": lambda: classify.fit_lasso(d.train),
+        "rbf_svm": lambda: classify.fit_rbf_svm(d.train, len(d.columns)),
+        "tree": lambda: classify.fit_tree(d.train),
+        "forest": lambda: tuned_forest(d.train)[0],
+        "boosted": lambda: classify.boosting().fit(d.train),
     }
+    # The fits are many short jobs, which wait for the driver more than for executors.
+    with ThreadPool(len(fits)) as pool:
+        models = dict(zip(fits, pool.map(lambda fit: fit(), fits.values(), chunksize=1)))
     out = None
     scored_boost = None
     for name, model in models.items():
@@ -222,6 +233,40 @@ def unlabeled_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_unlabeled(spark, data_dir)
 
 
+def pseudo_label_training(spark: SparkSession, data_dir: str, out_dir: str | None = None, sure_yes: float = 0.8,
+                          sure_no: float = 0.2) -> DataFrame:
+    """Train the boosted model again with the unlabelled posts it is sure of; dev scores before and after.
+
+    A test post scoring at least ``sure_yes`` counts as yes, at most ``sure_no`` as no.
+    Posts whose text also occurs in training or dev are left out.  Writes the new posts
+    with score and label to ``pseudo_posts`` and the second model to ``model`` in
+    ``out_dir``, by default a new folder in the shared one.
+    """
+    out_dir = out_dir or work_dir(spark, "pseudo-labels")
+    d = prepare(spark, data_dir)
+    first = classify.boosting().fit(d.train)
+    known = d.table.filter(F.col("split") != "test").select("text")
+    sure = (_score(first, d.test).withColumnRenamed("probability", "score")
+            .filter((F.col("score") >= sure_yes) | (F.col("score") <= sure_no)).join(known, "text", "left_anti"))
+    sure.withColumn("label", F.when(F.col("score") >= sure_yes, "yes").otherwise("no")).write.parquet(f"{out_dir}/pseudo_posts")
+    added = spark.read.parquet(f"{out_dir}/pseudo_posts").select("text", (F.col("label") == "yes").cast("int").alias("y"))
+    voted = d.train_posts.select("text", F.col("label").alias("y"))
+    features = d.table.select("split", "text", *d.columns)
+    posts = (features.filter(F.col("split") == "train").join(voted, "text")
+             .unionByName(features.filter(F.col("split") == "test").join(added, "text")))
+    second = classify.boosting().fit(balanced_rows(posts, d.columns, d.scaler))
+    second.save(f"{out_dir}/model")
+    return _score(first, d.dev).withColumnRenamed("probability", "before").join(
+        _score(second, d.dev).withColumnRenamed("probability", "after"), "text")
+
+
+def model_bias_by_group(spark: SparkSession, data_dir: str, threshold: float = FINAL_THRESHOLD) -> DataFrame:
+    """Whose judgement the boosted model follows: its agreement and errors against each demographic group's dev votes."""
+    answers = boosted_tree_classifier(spark, data_dir).select("text", (F.col("probability") >= threshold).alias("model_yes"))
+    votes = latest_labels(raw_split(spark, data_dir, "dev"), ["item_id", "annotator_id"], ["text", *ATTRIBUTES])
+    return agreement_by_group(votes.join(answers, "text"), "model_yes")
+
+
 # Panel features tried one at a time on top of the text-only baseline.
 ABLATION_CANDIDATES = ["prop_age_18_22", "prop_doctorate", "prop_algeria", "middle_eastern", "agg_mean_label",
                        "agg_label_variance", "agg_label_entropy"]
