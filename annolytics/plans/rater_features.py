@@ -28,9 +28,9 @@ def demographic_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def _knn(spark, data_dir):
     from annolytics.operators.demographics import demographic_codes
 
-    people = roster(spark, data_dir).cache()
-    c = demographic_codes(people).cache()
-    pred = rt.bias_model(c, _train_profile(spark, data_dir)).cache()
+    people = cut_lineage(roster(spark, data_dir))
+    c = cut_lineage(demographic_codes(people))
+    pred = cut_lineage(rt.bias_model(c, _train_profile(spark, data_dir)))
     pos = people.select("annotator_id", "position")
     raters = c.join(pos, "annotator_id").join(pred, "annotator_id")
     return rt.knn_bias(raters), pred
