@@ -10,8 +10,10 @@ which are decoded by Viterbi, many at a time.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,9 @@ from pyspark.sql import functions as F
 from annolytics.llm.personal_examples import EXAMPLES
 from annolytics.llm.text import documents
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-ADDRESS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# A run of characters is read once: if its start begins no match, nor does any later place in it.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
+ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
@@ -41,7 +44,7 @@ def luhn(digits: str) -> bool:
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of the leftmost matches of each pattern that pass its check, in order."""
-    spans = [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)] if "@" in text else []
+    spans = [(m.start(), 0, m.end()) for m in EMAIL.finditer(text) if m[1]] if "@" in text else []
     if DIGITS.search(text):
         spans += [(m.start(), 1, m.end()) for m in ADDRESS.finditer(text) if all(int(p[-9:]) <= 255 and len(p.lstrip("0")) < 4 for p in m[0].split("."))]
         for m in CARD.finditer(text):
@@ -178,6 +181,9 @@ def added_spans(texts: list[str], base: list[list[tuple[int, int, int]]], field:
         for run in digit_runs(text):
             places.append((i, run))
             runs.append(features(text, run))
+    # Where pattern spans start, and how far those up to each of them reach.
+    starts = [[a for a, _, _ in spans] for spans in base]
+    reach = [list(accumulate((b for _, _, b in spans), max)) for spans in base]
     for (i, run), labels in zip(places, field.decode(runs) if runs else []):
         t = 0
         while t < len(run):
@@ -188,7 +194,8 @@ def added_spans(texts: list[str], base: list[list[tuple[int, int, int]]], field:
                 text = texts[i][run[t][0]:run[stop - 1][1]]
                 start = run[t][0] + len(text) - len(text.lstrip(EDGES))
                 end = start + len(text.strip(EDGES))
-                if not any(a < end and start < b for a, _, b in base[i]):
+                before = bisect_left(starts[i], end)
+                if not before or reach[i][before - 1] <= start:
                     found[i].append((start, end, LABELS[labels[t]]))
             t = stop
     return found
@@ -198,7 +205,7 @@ def find_personal(docs: DataFrame, id_col: str = "doc_id", text: str = "text", f
     """One row per document: ``id_col`` and spans, an array of (start, end, kind, base), by start and kind.
 
     Positions count code points, the end is exclusive.  ``base`` is true for pattern
-    finds.  A null text has no spans.
+    finds.  A null text has no spans.  Names and addresses without digits are not looked for.
     """
     field = field or train()
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("base", pa.bool_())])
