@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annolytics.llm import exact, near, packing, quality, secrets
+from annolytics.llm.text import documents
 from annolytics.session import work_dir
 
 
@@ -38,8 +39,12 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets that look live; widely copied examples stay."""
-    return secrets.redact(docs)
+    """Replace secrets that look live; widely copied examples stay.
+
+    Holders are counted over the documents as they came: deduplication leaves one copy of
+    a page and so a single holder of the example keys in it.
+    """
+    return secrets.redact(docs, owners_from=documents(spark, data_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents in ``data_dir``: the packed pieces."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = documents(spark, data_dir)
     folder = work_dir(spark, "pipeline")
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
