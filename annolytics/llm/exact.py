@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from annolytics.llm.text import documents
 from annolytics.session import work_dir
 
+SALTS = 16  # tasks that share the texts of one digest
 # State on disk; many small stores should not reserve space ahead.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -80,9 +81,13 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text", dig
 
     # Full bytes: all texts under a digest are equal if the smallest equals the largest.
     body = F.coalesce(F.col(text), F.lit(""))
-    hits = (rows.select("__digest", body.alias("__body"), F.col(id_col).alias("id"), F.col("__place").alias("place"))
-            .join(state.filter("group_size > 1").select(F.col("digest").alias("__digest")), "__digest"))
-    unequal = (hits.groupBy("__digest").agg(F.min("__body").alias("low"), F.max("__body").alias("high"))
+    # A digest's rows are dealt over several tasks, which then hand on two texts each.
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("__salt")
+    hits = (rows.select("__digest", body.alias("__body"), F.col(id_col).alias("id"), F.col("__place").alias("place"),
+                        F.pmod(F.xxhash64("__place"), F.lit(SALTS)).cast("int").alias("__salt"))
+            .join(state.filter("group_size > 1").select(F.col("digest").alias("__digest"), salts), ["__digest", "__salt"]))
+    ends = [F.min("__body").alias("low"), F.max("__body").alias("high")]
+    unequal = (hits.groupBy("__digest", "__salt").agg(*ends).groupBy("__digest").agg(F.min("low").alias("low"), F.max("high").alias("high"))
                .filter("low != high").select("__digest"))
     folder = work_dir(docs.sparkSession, "unequal")
     unequal.write.parquet(folder)
