@@ -126,7 +126,7 @@ class Writer:
 
     def flush(self, last: bool) -> None:
         """Write all full blocks, and with ``last`` the rest as well."""
-        ids, size = np.concatenate([*self.open, np.zeros(0, np.uint32)]), LANES * ROWS * SEGMENTS
+        ids, size = np.concatenate([*self.open, np.zeros(0, np.uint16)]), LANES * ROWS * SEGMENTS
         done = 0
         while len(ids) - done >= size or last and done < len(ids):
             for states, words in self.coder.encode(ids[done:done + size]):
@@ -209,13 +209,13 @@ class Reader:
             yield row["id"], row["first"], parts(row["first"], row["ids"])
 
 
-def encoded(docs: DataFrame, vocabulary: str, id_col: str, text: str) -> DataFrame:
-    """Each document's ids with the closing 0 as 32-bit integers: id, row (a number of its own), ids."""
+def encoded(docs: DataFrame, vocabulary: str, id_col: str, text: str, width: str) -> DataFrame:
+    """Each document's ids with the closing 0 as integers of ``width``: id, row (a number of its own), ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, row = codec(vocabulary), TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in (batch.slice(i, 200) for i in range(0, len(batch), 200)):
-                ids = [coder.encode(t or "") + bytes(4) for t in part.column(1).to_pylist()]
+                ids = [np.frombuffer(coder.encode(t or "") + bytes(4), "<u4").astype(width).tobytes() for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(range(row, row + len(ids))), pa.array(ids, pa.binary())],
                                                  ["id", "row", "ids"])
                 row += len(ids)
@@ -224,12 +224,12 @@ def encoded(docs: DataFrame, vocabulary: str, id_col: str, text: str) -> DataFra
     return docs.select(id_col, text).mapInArrow(run, f"id {id_type}, row long, ids binary")
 
 
-def id_counts(rows: DataFrame) -> dict[int, int]:
+def id_counts(rows: DataFrame, width: str) -> dict[int, int]:
     """Occurrences of each id; at most one entry for each token of the vocabulary."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            more = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(counts))
+            more = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), width), minlength=len(counts))
             more[:len(counts)] += counts
             counts = more
         used = np.flatnonzero(counts)
@@ -238,8 +238,8 @@ def id_counts(rows: DataFrame) -> dict[int, int]:
     return dict(map(tuple, rows.select("ids").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n")).collect()))
 
 
-def write_ids(rows: DataFrame, folder: str, frequencies: np.ndarray) -> DataFrame:
-    """Write sorted ``rows`` (id, ids) into files in ``folder``; one row per segment: path, task, file, ids, segment.
+def write_ids(rows: DataFrame, folder: str, frequencies: np.ndarray, width: str) -> DataFrame:
+    """Write sorted ``rows`` (id, ids of ``width``) into files in ``folder``; one row per segment: path, task, file, ids, segment.
 
     Each try of a task takes names of its own, and only those of tries that succeed are returned.
     """
@@ -253,7 +253,7 @@ def write_ids(rows: DataFrame, folder: str, frequencies: np.ndarray) -> DataFram
             with store.open_output_stream(path) as file:
                 out = Writer(file, coder, row[1])
                 while row and out.ids < FILE:
-                    out.add(row[0][0].as_py(), np.frombuffer(row[0][1].as_buffer(), "<u4"))
+                    out.add(row[0][0].as_py(), np.frombuffer(row[0][1].as_buffer(), width))
                     row = next(rows, None)
                 out.close()
             yield pa.RecordBatch.from_pylist([{"path": path, "task": task, "file": number, "ids": s["ids"], "segment": i}
@@ -304,12 +304,14 @@ def code_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "coded-ids")
-    encoded(docs, vocabulary, id_col, text).write.parquet(f"{folder}/ids")
+    size = max(codec(vocabulary).tokens) + 1
+    width = "<u2" if size <= 1 << 16 else "<u4"
+    encoded(docs, vocabulary, id_col, text, width).write.parquet(f"{folder}/ids")
     rows = spark.read.parquet(f"{folder}/ids")
-    frequencies = frequency_table(id_counts(rows), max(codec(vocabulary).tokens) + 1)
+    frequencies = frequency_table(id_counts(rows, width), size)
     spark.createDataFrame([], "path string").write.parquet(f"{folder}/files")
     write_ids(rows.repartitionByRange("id", "row").sortWithinPartitions("id", "row"), f"{folder}/files",
-              frequencies).write.parquet(f"{folder}/segments")
+              frequencies, width).write.parquet(f"{folder}/segments")
     segments = spark.read.parquet(f"{folder}/segments")
     # One row per file.
     files = sorted(map(tuple, segments.groupBy("task", "file").agg(F.sum("ids")).collect()))
