@@ -27,8 +27,8 @@ TERM = np.zeros(256, bool)
 TERM[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 SHARD = 1 << 13  # terms a shard is meant to hold
 BROADCAST = 64 << 20  # bytes of hashes sent out at once; more are counted in further passes
-DENSE = 64 << 20  # bytes of slots a task holds before it hands its counts on
-SLICE = 4 << 20  # bytes of text counted at a time
+DENSE = 32 << 20  # bytes of slots a task holds before it hands its counts on
+SLICE = 2 << 20  # bytes of text counted at a time
 BLOCK = 64  # sources compared with as many others at a time
 LEVELS = 24
 
@@ -162,13 +162,13 @@ COUNTED = ["lang", "source", "part", "slot", "n"]
 
 def recount(docs: DataFrame, shards: DataFrame) -> DataFrame:
     """Occurrences of the terms of ``shards`` per source: lang, source, part, slot, n; partial sums."""
-    sent = docs.sparkSession.sparkContext.broadcast(shards.toArrow().to_pylist())
+    sent = docs.sparkSession.sparkContext.broadcast(shards.toArrow())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, tuple[int, dict[int, TermHash]]] = {}
-        for row in sent.value:
-            found.setdefault(row["lang"], (row["parts"], {}))[1][row["part"]] = TermHash(
-                row["sizes"], row["bits"], pa.array(row["terms"], pa.large_binary()))
+        for row in (row for batch in sent.value.to_batches() for row in zip(*(batch.column(c) for c in SHARDS.names))):
+            lang, parts, part, sizes, bits = (value.as_py() for value in row[:5])
+            found.setdefault(lang, (parts, {}))[1][part] = TermHash(sizes, bits, row[5].values.cast(pa.large_binary()))
         dense: dict[tuple[str, str, int], np.ndarray] = {}
 
         def counted() -> Iterator[pa.RecordBatch]:
@@ -176,10 +176,10 @@ def recount(docs: DataFrame, shards: DataFrame) -> DataFrame:
                 used = np.flatnonzero(slots)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang]).take(pa.array(np.zeros(len(used), int))), pa.array([source]).take(pa.array(np.zeros(len(used), int))),
-                     pa.array(np.full(len(used), part)), pa.array(used), pa.array(slots[used])], COUNTED)
+                     pa.array(np.full(len(used), part)), pa.array(used), pa.array(slots[used].astype(np.int64))], COUNTED)
             dense.clear()
 
-        size = 0
+        size = seen = 0
         for text in (part for batch in batches for part in slices(batch, 2, SLICE)):
             terms, term, doc = terms_of(*utf8(text.column(2)))
             if not len(terms):
@@ -214,12 +214,13 @@ def recount(docs: DataFrame, shards: DataFrame) -> DataFrame:
                     present, starts = np.unique(part[term_here], return_index=True)
                     for p, low, high in zip(present.tolist(), starts, [*starts[1:], len(term_here)]):
                         if (lang, source, p) not in dense:
-                            dense[lang, source, p] = np.zeros(len(ready[p].terms), np.int64)
+                            dense[lang, source, p] = np.zeros(len(ready[p].terms), np.uint32)
                             size += dense[lang, source, p].nbytes
-                        dense[lang, source, p][slot[term_here[low:high]]] += times[low:high]
-            if size > DENSE:
+                        dense[lang, source, p][slot[term_here[low:high]]] += times[low:high].astype(np.uint32)
+            seen += len(term)
+            if size > DENSE or seen > 1 << 31:
                 yield from counted()
-                size = 0
+                size = seen = 0
         yield from counted()
 
     return docs.mapInArrow(run, "lang string, source string, part long, slot long, n long")
