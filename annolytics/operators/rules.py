@@ -4,7 +4,7 @@ Transactions are annotation rows; copies of a row (same row id) are counted
 with a multiplicity instead of being repeated.  Mining is level-wise (Apriori):
 level-1 items below the support count are removed from every transaction
 before pairs are formed, and a triple is counted only when all three of its
-pairs are frequent.  The frequent-item table is broadcast: an item with count
+pairs are frequent.  The frequent items are sent to the tasks: an item with count
 at least s * N can occur at most (total items) / (s * N) times over, so its
 size is bounded by the mean transaction length divided by the support, not by
 the number of transactions.
@@ -12,8 +12,12 @@ the number of transactions.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ from annolytics.operators.ordering import attach_totals
 
 DEMOGRAPHIC_PREFIXES = ["Gender=", "Age=", "Education=", "Ethnicity=", "Country="]
 LABEL_ITEMS = ["Label=YES", "Label=NO"]
+MATRIX = 4_000_000  # entries of the item columns held at a time
 
 
 def build_transactions(rows: DataFrame, tokens: DataFrame, key: str = "doc_key") -> DataFrame:
@@ -62,6 +67,48 @@ def _label_counts(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _set_counts(wt: DataFrame, items: list[str], together: np.ndarray, size: int) -> DataFrame:
+    """Counts (lhs, n_x, n_yes, n_no) of all sets of two or three ``items`` whose pairs are in ``together``.
+
+    Each item is a column of zeros and ones over a batch of transactions, so the product
+    of the columns with each other counts all pairs at once; for triples, over the
+    transactions that hold their first item.  A batch hands on one row for each set that
+    it holds, whatever the number of transactions.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, rows = pa.array(items, pa.string()), max(1, MATRIX // max(len(items), 1))
+        later = np.triu(together, 1)
+        for batch in (b.slice(i, rows) for b in batches for i in range(0, len(b), rows)):
+            lists = batch.column("x")
+            item = pc.index_in(lists.flatten(), names)
+            row = pc.list_parent_indices(lists).to_numpy()
+            held = item.is_valid().to_numpy(zero_copy_only=False)
+            columns = np.zeros((len(batch), len(items)))
+            columns[row[held], item.drop_null().to_numpy()] = 1
+            # Whole numbers far below 2 ** 53 add up exactly.
+            weight = batch.column("w").to_numpy().astype(float)[:, None]
+            yes = weight * pc.equal(batch.column("lab"), "Label=YES").to_numpy(zero_copy_only=False)[:, None]
+            for first in range(len(items)) if size == 3 else [None]:
+                here = slice(None) if first is None else np.flatnonzero(columns[:, first])
+                others = np.arange(len(items)) if first is None else np.flatnonzero(later[first])
+                part = columns[here][:, others]
+                n = (part * weight[here]).T @ part
+                a, b = np.nonzero(later[np.ix_(others, others)] & (n > 0))
+                if not len(a):
+                    continue
+                n_yes = (part * yes[here]).T @ part
+                sets = [names.take(pa.array(others[i])) for i in (a, b)]
+                if first is not None:
+                    sets = [names.take(pa.array(np.full(len(a), first))), *sets]
+                flat = pa.array(np.column_stack([np.arange(len(a)) + k * len(a) for k in range(size)]).ravel())
+                lhs = pa.ListArray.from_arrays(pa.array(np.arange(len(a) + 1) * size, pa.int32()), pa.concat_arrays(sets).take(flat))
+                yield pa.RecordBatch.from_arrays(
+                    [lhs, pa.array(n[a, b].astype(np.int64)), pa.array(n_yes[a, b].astype(np.int64))], ["lhs", "n", "yes"])
+
+    counted = wt.select("x", "w", "lab").mapInArrow(run, "lhs array<string>, n long, yes long")
+    return counted.groupBy("lhs").agg(F.sum("n").alias("n_x"), F.sum("yes").alias("n_yes")).withColumn("n_no", F.col("n_x") - F.col("n_yes"))
+
+
 def mine_label_rules(tx: DataFrame, min_support: float = 0.005, min_confidence: float = 0.6,
                      max_len: int = 3) -> DataFrame:
     """Rules X -> label with |X| <= max_len (X may be empty); support, confidence, lift and count."""
@@ -79,35 +126,20 @@ def mine_label_rules(tx: DataFrame, min_support: float = 0.005, min_confidence:
     # Empty left-hand side.
     levels.append(totals.select(F.array().cast("array<string>").alias("lhs"), F.col("_N").alias("n_x"),
                                 F.col("_yes").alias("n_yes"), F.col("_no").alias("n_no")))
+    frequent: list[str] = []
     if max_len >= 1:
-        singles = wt.select("row_id", "w", "lab", F.explode("x").alias("a"))
-        c1 = attach_totals(_label_counts(singles, ["a"]), totals).filter(F.col("n_x") >= min_count)
-        frequent = c1.select("a").cache()
+        singles = wt.select("w", "lab", F.explode("x").alias("a"))
+        c1 = attach_totals(_label_counts(singles, ["a"]), totals).filter(F.col("n_x") >= min_count).cache()
+        frequent = sorted(r["a"] for r in c1.select("a").collect())
         levels.append(c1.select(F.array("a").alias("lhs"), "n_x", "n_yes", "n_no"))
-    if max_len >= 2:
-        kept = singles.join(F.broadcast(frequent), "a", "left_semi")
-        restricted = kept.groupBy("row_id", "w", "lab").agg(F.array_sort(F.collect_list("a")).alias("f"))
-        n = F.size("f")
-        pair_arr = F.flatten(
-            F.transform(
-                F.sequence(F.lit(0), n - 2),
-                lambda i: F.transform(F.sequence(i + 1, n - 1), lambda j: F.struct(F.col("f")[i].alias("a"), F.col("f")[j].alias("b"))),
-            )
-        )
-        pairs = restricted.filter(n >= 2).select("row_id", "w", "lab", F.explode(pair_arr).alias("p")).select(
-            "row_id", "w", "lab", "p.a", "p.b"
-        )
-        c2 = attach_totals(_label_counts(pairs, ["a", "b"]), totals).filter(F.col("n_x") >= min_count)
-        freq2 = c2.select("a", "b").cache()
-        levels.append(c2.select(F.array("a", "b").alias("lhs"), "n_x", "n_yes", "n_no"))
-    if max_len >= 3:
-        fp = pairs.join(freq2, ["a", "b"], "left_semi")
-        left = fp.select("row_id", "w", "lab", "a", "b")
-        right = fp.select("row_id", "a", F.col("b").alias("c"))
-        tri = left.join(right, ["row_id", "a"]).filter(F.col("b") < F.col("c"))
-        tri = tri.join(freq2.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"], "left_semi")
-        c3 = attach_totals(_label_counts(tri, ["a", "b", "c"]), totals).filter(F.col("n_x") >= min_count)
-        levels.append(c3.select(F.array("a", "b", "c").alias("lhs"), "n_x", "n_yes", "n_no"))
+    together = np.ones((len(frequent), len(frequent)), bool)
+    for size in range(2, max_len + 1):
+        found = attach_totals(_set_counts(wt, frequent, together, size), totals).filter(F.col("n_x") >= min_count).cache()
+        levels.append(found.select("lhs", "n_x", "n_yes", "n_no"))
+        if size < max_len:
+            pairs = np.searchsorted(frequent, [r["lhs"] for r in found.select("lhs").collect()] or np.zeros((0, 2), str))
+            together[:] = False
+            together[pairs[:, 0], pairs[:, 1]] = together[pairs[:, 1], pairs[:, 0]] = True
 
     sets = levels[0]
     for lv in levels[1:]:
