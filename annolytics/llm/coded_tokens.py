@@ -317,7 +317,9 @@ def code_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     files = sorted(map(tuple, segments.groupBy("task", "file").agg(F.sum("ids")).collect()))
     before = [(task, file, total) for (task, file, _), total in zip(files, accumulate((f[2] for f in files), initial=0))]
     placed = segments.join(F.broadcast(spark.createDataFrame(before, "task long, file long, before long")), ["task", "file"])
-    return read_ids(placed.repartition("path", F.floor(F.col("segment") / SEGMENTS)).sortWithinPartitions("path", "segment"),
+    # The rows are few, the work behind them is not; a stated number of partitions is never merged.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), segments.count() // 64)
+    return read_ids(placed.repartition(parts, "path", F.floor(F.col("segment") / SEGMENTS)).sortWithinPartitions("path", "segment"),
                     f"{folder}/files", frequencies, id_col, docs.schema[id_col].dataType.simpleString())
 
 

@@ -186,7 +186,8 @@ def archive_pages(pages: DataFrame, id_col: str = "page_id", url: str = "url", h
     # The manifest is written last and names only complete packages; writing it makes the folder.
     spark.createDataFrame([], "path string").write.parquet(f"{folder}/packages")
     write_packages(linked, f"{folder}/packages").write.parquet(f"{folder}/manifest")
-    packages = spark.read.parquet(f"{folder}/manifest").repartition("path")
+    # The rows are few, the packages behind them are not; a stated number of partitions is never merged.
+    packages = spark.read.parquet(f"{folder}/manifest").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
     id_type = pages.schema[id_col].dataType
     return read_packages(packages, folder).select(
         F.col("page").cast(id_type).alias(id_col), "payload_bytes", "payload_digest", "record_type",
