@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from annolytics.functions.stats import chi2_p_value, yates_chi2_term
 from annolytics.operators.ordering import ordinal_ids
+from annolytics.sources.lookups import bounded_broadcast
 
 ATTRIBUTES = ["gender", "age", "ethnicity", "education", "country"]
 # Minimum annotations for a value to be reported, per attribute.
@@ -130,7 +131,7 @@ def map_region(df: DataFrame, regions: DataFrame, country: str = "country", defa
     """
     lookup = regions.groupBy(F.lower(F.trim("country")).alias("_ck")).agg(F.min("region").alias("_region"))
     staged = df.withColumn("_ck", F.lower(F.trim(F.col(country))))
-    joined = staged.join(F.broadcast(lookup), "_ck", "left")
+    joined = staged.join(bounded_broadcast(lookup), "_ck", "left")
     return joined.withColumn("region", F.coalesce("_region", F.lit(default))).drop("_ck", "_region")
 
 
