@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from annolytics.functions.stats import binary_entropy
 from annolytics.operators.ordering import ordinal_ids
+from annolytics.session import cut_lineage
 
 
 def label_profile(df: DataFrame, key: str, value_col: str = "y") -> DataFrame:
@@ -63,8 +64,11 @@ def rater_workload(df: DataFrame, rater: str = "annotator_id") -> DataFrame:
 
 
 def dense_ids(df: DataFrame, key: str, order_col: str = "row_id", kind: str | None = None) -> DataFrame:
-    """Dense codes 1..n of the distinct ``key`` values by first appearance (smallest ``order_col``)."""
-    firsts = df.groupBy(F.col(key).alias("key")).agg(F.min(order_col).alias("first_row_id"))
+    """Dense codes 1..n of the distinct ``key`` values by first appearance (smallest ``order_col``).
+
+    Numbering reads its input several times, so the first appearances are stored once.
+    """
+    firsts = cut_lineage(df.groupBy(F.col(key).alias("key")).agg(F.min(order_col).alias("first_row_id")))
     numbered = ordinal_ids(firsts, ["first_row_id", "key"], "dense_id", bucket_col="first_row_id")
     cols = [F.col("key"), "first_row_id", "dense_id"]
     if kind is not None:

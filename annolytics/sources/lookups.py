@@ -14,20 +14,9 @@ from annolytics.sources.annotations import read_table
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-_COUNTS: dict = {}
-
-
-def _row_count(df: DataFrame) -> int:
-    """Row count, remembered per (input files, plan) so repeated checks of one lookup read it once."""
-    key = (tuple(sorted(df.inputFiles())), df.semanticHash())
-    if key not in _COUNTS:
-        _COUNTS[key] = df.count()
-    return _COUNTS[key]
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows."""
-    if _row_count(df) <= max_rows:
+    if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
