@@ -5,9 +5,11 @@ it, so equal strings share that key wherever they start, and neighbours mostly d
 too: texts fall into windows of strings with one key.  Keys whose gram occurs once cannot
 repeat.  For the others the windows' distinct bytes, with their number of
 occurrences, meet in groups of bounded size, where intervals of equal strings are
-expanded backwards over the preceding blocks (the Burrows-Wheeler transform of a
-text of blocks): breadth first, each step makes the common prefix one block longer,
-intervals with a single occurrence end, and at ``LEAST`` bytes the rest repeats.
+expanded backwards over the preceding blocks, as on a Burrows-Wheeler transform:
+breadth first, each step makes the common prefix one block longer, intervals with a
+single occurrence end, and at ``LEAST`` bytes the rest repeats.  Blocks are named by
+hash, so no suffixes are sorted.  The strings of a key with more than ``CROWD``
+distinct windows are counted one by one instead.
 """
 
 from __future__ import annotations
