@@ -393,6 +393,34 @@ def test_item_cf_hot_raters_agree_with_row_path(spark):
                 assert other[key] == pytest.approx(value, abs=1e-12)
 
 
+def test_similar_posts_need_only_the_start_of_long_lists(spark):
+    # Made-up centred ratings: t0 rates every post, the others a few of them.
+    rows = [("t0", n, 0.6 if n % 3 else -0.4) for n in range(60)]
+    rows += [(f"t{r}", n, 0.5 if (n * r) % 4 < 2 else -0.5) for r in (1, 2, 3) for n in range(r, 60, 5 + r)]
+    rows += [("t4", 100, 0.5), ("t4", 101, -0.5), ("t4", 102, 0.5), ("t5", 103, 0.0), ("t5", 1, 0.0)]
+    train = spark.createDataFrame(rows, "annotator_id string, id_exist long, c double").coalesce(1)
+    targets = spark.createDataFrame([(i,) for i in (0, 1, 7, 14, 30, 100, 103)], "i long")
+    given = {}
+    for r, n, c in rows:
+        given.setdefault(n, {})[r] = c
+    expected = set()
+    for i in (0, 1, 7, 14, 30, 100, 103):
+        near = []
+        for j in given:
+            both = given[i].keys() & given[j].keys() if j != i else ()
+            norm = math.sqrt(sum(given[i][r] ** 2 for r in both) * sum(given[j][r] ** 2 for r in both))
+            if norm:
+                near.append((-round(sum(given[i][r] * given[j][r] for r in both) / norm, 12), j))
+        expected |= {(i, j, -s) for s, j in sorted(near)[:4]}
+    for depths in ((), (3,), (8, 20)):
+        got = recommend.similar_posts(train, targets, 4, depths)
+        assert {(r.i, r.j, r.s) for r in got.collect()} == expected
+    ti = train.selectExpr("annotator_id", "id_exist AS i", "c AS ci").join(targets, "i")
+    tj = train.selectExpr("annotator_id", "id_exist AS j", "c AS cj")
+    found = {r.i for r in recommend._first_full_matches(ti, tj, 4, 12).select("i").distinct().collect()}
+    assert found == {0, 1, 7, 14, 30}
+
+
 def test_lone_point_has_silhouette_zero(spark):
     prof = spark.createDataFrame([([0.0], 2, 0), ([1.0], 1, 0), ([9.0], 1, 1)], "x array<double>, w long, cluster int")
     got = cl.silhouette(prof).first()["silhouette"]
