@@ -265,6 +265,21 @@ def test_exact_neighbours_match_brute_force(spark):
         assert have == pytest.approx(want)
 
 
+def test_neighbours_across_cells(spark):
+    rnd = __import__("random").Random(5)
+    pts = sorted({(float(rnd.randint(0, 9)), rnd.gauss(0, 3), float(rnd.randint(0, 2))) for _ in range(120)}, key=hash)
+    df = spark.createDataFrame([(i + 1, list(p), 1 + i % 3) for i, p in enumerate(pts)], "v long, f array<double>, m long")
+    asked = df.filter("v % 4 = 0").select("v")
+    expected = set()
+    for i, p in enumerate(pts):
+        if (i + 1) % 4 == 0:
+            near = sorted((math.dist(p, q), j) for j, q in enumerate(pts) if j != i)
+            rows = [pts[j] for _, j in near for _ in range(1 + j % 3)][:4 - i % 3]
+            expected |= {(i + 1, slot + 1, q) for slot, q in enumerate(rows)}
+    got = prep.exact_neighbours(df, 3, 4, wanted=asked, cell_size=15).collect()
+    assert len(got) == len(expected) and {(r["v"], r["slot"], tuple(r["g"])) for r in got} == expected
+
+
 def test_stratified_split_counts_and_copies(spark):
     rows = [(i, "yes" if i % 3 else "no") for i in range(200)] + [(5, "yes"), (7, "yes")] + [(i, None) for i in range(300, 311)]
     df = spark.createDataFrame(rows, "row_id long, label string")
