@@ -443,6 +443,13 @@ def test_lone_point_has_silhouette_zero(spark):
     assert got == pytest.approx((2 * (1 - 0.5 / 9) + (1 - 1 / 8)) / 4)
 
 
+def test_distance_sums_cover_every_cluster(spark):
+    prof = spark.createDataFrame([([0.0, 0.0], 2.0, 1), ([3.0, 4.0], 1.0, 1), ([0.0, 5.0], 3.0, 2)], "x array<double>, w double, cluster int")
+    got = {(tuple(r["xa"]), r["ca"], r["cb"]): r["_sd"] for r in cl._distance_sums(prof.repartition(2)).collect()}
+    assert got == pytest.approx({((0.0, 0.0), 1, 1): 5.0, ((0.0, 0.0), 1, 2): 15.0, ((3.0, 4.0), 1, 1): 10.0,
+                                 ((3.0, 4.0), 1, 2): 3 * math.sqrt(10), ((0.0, 5.0), 2, 1): 10 + math.sqrt(10), ((0.0, 5.0), 2, 2): 0.0})
+
+
 def test_random_predictions_depend_on_seed_and_pair_only(spark):
     roles = spark.createDataFrame([("a", 1, 1.0, "hidden"), ("b", 1, 0.0, "hidden"), ("b", 2, 0.0, "known")],
                                   "annotator_id string, id_exist long, rating double, role string")
