@@ -436,6 +436,29 @@ def test_similar_posts_need_only_the_start_of_long_lists(spark):
     assert found == {0, 1, 7, 14, 30}
 
 
+def test_full_comparison_reads_only_raters_of_the_posts_still_needed(spark, monkeypatch):
+    # Made-up ratings: "busy" rates many posts, but none of the posts asked for.
+    rows = [("busy", n, 0.5 if n % 2 else -0.5, "train") for n in range(40)] + [("t1", 50, 0.5, "train"), ("t1", 51, -0.5, "train")]
+    train = spark.createDataFrame(rows, "annotator_id string, id_exist long, c double, role string")
+    read, whole = [], recommend.shared_sums
+    monkeypatch.setattr(recommend, "shared_sums", lambda left, right, *a, **k: read.append(right) or whole(left, right, *a, **k))
+    got = recommend.similar_posts(train, spark.createDataFrame([(50,)], "i long"), 3, (4,), hot_rater=10).collect()
+    assert [tuple(r) for r in got] == [(50, 51, -1.0)]
+    assert {r.annotator_id for r in read[0].collect()} == {"t1"}
+
+
+def test_stored_roles_give_the_same_predictions(spark):
+    # Made-up ratings; h2 has no visible rating.
+    rows = [(f"t{r}", p, float((r * p) % 3 == 0), "train") for r in range(6) for p in range(r % 2, 9)]
+    rows += [("h1", p, float(p % 2), "known") for p in range(8)] + [("h1", 8, 1.0, "hidden"), ("h2", 3, 0.0, "hidden")]
+    roles = spark.createDataFrame(rows, "annotator_id string, id_exist long, rating double, role string")
+    stored = recommend.stored_roles(roles)
+    for predict in (recommend.predict_popular, recommend.predict_user_cf, recommend.predict_item_cf):
+        plain, kept = ({(r[0], r[1]): r[2] for r in predict(table).collect()} for table in (roles, stored))
+        assert plain.keys() == kept.keys() == {("h1", 8), ("h2", 3)} and kept["h2", 3] is None
+        assert all(kept[key] == (value if value is None else pytest.approx(value, abs=1e-12)) for key, value in plain.items())
+
+
 def test_lone_point_has_silhouette_zero(spark):
     prof = spark.createDataFrame([([0.0], 2, 0), ([1.0], 1, 0), ([9.0], 1, 1)], "x array<double>, w long, cluster int")
     got = cl.silhouette(prof).first()["silhouette"]
