@@ -504,3 +504,9 @@ def test_tree_keeps_a_small_pure_group(spark):
     train = classify.with_vector(rows, ["x"])
     got = classify.positive_probability(classify.fit_tree(train).transform(train)).filter("x < 8").collect()
     assert len(got) == 8 and all(r["p_yes"] > 0.9 for r in got)
+
+
+def test_whole_word_needs_no_word_character_beside_it(spark):
+    texts = ["a c++ b", "c++", "xc++", "c+", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in rows.select(tx.has_whole_word(F.col("text"), "c++")).collect()] == [True, True, False, False, False, None]
