@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from annolytics.operators import tendency
+from annolytics.session import cut_lineage
 
 SCHEMA = "item_id long, annotator_id string, label string"
 
@@ -50,3 +51,12 @@ def test_equals_dense_newton(spark):
 
 def test_no_votes(spark):
     assert tendency.rater_tendency(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_votes_stay_with_their_post(spark):
+    votes = spark.createDataFrame([(1, "r1", 1.0), (1, "r2", 0.0), (2, "r1", 1.0)], "item_id long, annotator_id string, yes double")
+    raters = spark.createDataFrame([("r1", 0.0), ("r2", 0.0)], "annotator_id string, s double")
+    posts = spark.createDataFrame([(1, 0.0), (2, 0.0)], "item_id long, a double")
+    found = tendency.vote_sums(cut_lineage(votes.repartition(4, "item_id")), "item_id", raters, posts, 0.0)
+    assert {r["item_id"]: (r["g"], r["w"]) for r in found.collect()} == {1: (0.0, 0.5), 2: (0.5, 0.25)}
+    assert "Exchange hashpartitioning(annotator_id" not in found._jdf.queryExecution().executedPlan().toString()
