@@ -14,6 +14,7 @@ from annolytics.operators import demographics as demo
 from annolytics.operators import features as feat
 from annolytics.operators import metrics, ordering, prep, profiles, recommend, rules, votes
 from annolytics.operators import raters as rt
+from annolytics.operators import text as text_ops
 from annolytics.sources import annotations as src
 
 
@@ -510,3 +511,15 @@ def test_whole_word_needs_no_word_character_beside_it(spark):
     texts = ["a c++ b", "c++", "xc++", "c+", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "text string")
     assert [r[0] for r in rows.select(tx.has_whole_word(F.col("text"), "c++")).collect()] == [True, True, False, False, False, None]
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+
+
+def test_panel_means_leave_rows_of_a_rater_in_place(spark):
+    rows = spark.createDataFrame([("a", "r1"), ("a", "r2"), ("b", "r1"), ("b", "new")], "text string, annotator_id string")
+    raters = spark.createDataFrame([("r1", 0.5), ("r2", 1.0)], "annotator_id string, mean_label double")
+    means = demo.panel_feature_means(rows, raters, "text", "annotator_id", ["mean_label"])
+    assert {r["text"]: r["agg_mean_label"] for r in means.collect()} == {"a": 0.75, "b": 0.5}
+    assert "hashpartitioning(annotator_id" not in physical_plan(means)
