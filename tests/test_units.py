@@ -523,3 +523,28 @@ def test_panel_means_leave_rows_of_a_rater_in_place(spark):
     means = demo.panel_feature_means(rows, raters, "text", "annotator_id", ["mean_label"])
     assert {r["text"]: r["agg_mean_label"] for r in means.collect()} == {"a": 0.75, "b": 0.5}
     assert "hashpartitioning(annotator_id" not in physical_plan(means)
+
+
+@pytest.mark.parametrize("max_lookup", [0, 100])
+def test_tokens_are_looked_up_in_their_row(spark, max_lookup):
+    posts = spark.createDataFrame([("The cats ran 12 miles",), ("the 7",), ("",), (None,)], "text string")
+    stop = spark.createDataFrame([("the",)], "word string")
+    stems = spark.createDataFrame([("cats", "cat"), ("miles", "mile")], "token string, stem string")
+    docs = text_ops.process_tokens(posts, stop, stems, max_lookup=max_lookup)
+    assert {r["text"]: r["tokens"] for r in docs.collect()} == {
+        "The cats ran 12 miles": ["cat", "ran", "mile"], "the 7": [], "": [], None: []}
+    assert ("Exchange" in physical_plan(docs)) == (max_lookup == 0)
+
+
+def test_class_terms_and_keyness_count_terms_across_posts(spark):
+    docs = spark.createDataFrame([("1", "yes", ["a", "a", "b"]), ("2", "yes", ["a"]), ("3", "no", ["b", "c"]), ("4", "no", [])],
+                                 "doc_key string, final_label string, tokens array<string>")
+    top = text_ops.class_top_terms(docs)
+    got = {(r["final_label"], r["term"]): (r["rank"], r["total_weight"], r["mean_weight"]) for r in top.collect()}
+    half, quarter = math.log10(2), math.log10(4)
+    want = {("yes", "a"): (1, 3 * half), ("yes", "b"): (2, half), ("no", "c"): (1, quarter), ("no", "b"): (2, half)}
+    assert {k: v[0] for k, v in got.items()} == {k: rank for k, (rank, _) in want.items()}
+    assert {k: v[1:] for k, v in got.items()} == {k: pytest.approx((total, total / 2)) for k, (_, total) in want.items()}
+    key = text_ops.keyness(text_ops.term_occurrences(docs), docs)
+    assert {r["term"]: (r["yes_count"], r["no_count"]) for r in key.collect()} == {"a": (3, 0), "b": (1, 1), "c": (0, 1)}
+    assert "hashpartitioning(doc_key" not in physical_plan(top) + physical_plan(key)
