@@ -517,6 +517,16 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
 
 
+def test_emotions_keep_words_beside_their_post(spark):
+    posts = spark.createDataFrame([("Joy and fear, joy",), ("nothing",), ("",)], "text string").distinct()
+    lexicon = spark.createDataFrame([("joy", "joy"), ("joy", "positive"), ("fear", "fear")], "word string, emotion string")
+    hits = feat.emotion_counts(posts, lexicon)
+    got = {(r["text"], r["emotion"]): r["hits"] for r in hits.collect()}
+    assert len(got) == 30 and {k: n for k, n in got.items() if n} == {
+        ("Joy and fear, joy", e): 1 for e in ("joy", "positive", "fear")}
+    assert physical_plan(hits).count("Exchange hashpartitioning(text") == 1 and "doc_key" not in physical_plan(hits)
+
+
 def test_panel_means_leave_rows_of_a_rater_in_place(spark):
     rows = spark.createDataFrame([("a", "r1"), ("a", "r2"), ("b", "r1"), ("b", "new")], "text string, annotator_id string")
     raters = spark.createDataFrame([("r1", 0.5), ("r2", 1.0)], "annotator_id string, mean_label double")
