@@ -558,3 +558,16 @@ def test_class_terms_and_keyness_count_terms_across_posts(spark):
     key = text_ops.keyness(text_ops.term_occurrences(docs), docs)
     assert {r["term"]: (r["yes_count"], r["no_count"]) for r in key.collect()} == {"a": (3, 0), "b": (1, 1), "c": (0, 1)}
     assert "hashpartitioning(doc_key" not in physical_plan(top) + physical_plan(key)
+
+
+def test_forest_with_deep_trees_finds_the_informative_feature(spark):
+    rows = spark.createDataFrame([(float(i % 7), float(i % 97), float(i % 97 < 40)) for i in range(4000)],
+                                 "noise double, signal double, label double")
+    train = classify.with_vector(rows, ["noise", "signal"])
+    model = classify.forest(30, 1).fit(train)
+    importance = model.featureImportances.toArray()
+    assert abs(importance.sum() - 1) < 1e-9 and importance[1] > 0.8
+    scored = classify.positive_probability(model.transform(train))
+    assert scored.filter((F.col("p_yes") > 0.5) == (F.col("label") == 1)).count() > 3800
+    again = classify.positive_probability(classify.forest(30, 1).fit(train).transform(train))
+    assert [r.p_yes for r in scored.collect()] == [r.p_yes for r in again.collect()]
